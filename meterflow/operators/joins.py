@@ -1,0 +1,26 @@
+"""Join helpers that bound what is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small sides up to this many rows are broadcast explicitly.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a bounded count)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to a side expected to be small.
+
+    The small side is broadcast only after a bounded count proves it has at
+    most ``max_rows`` rows; beyond that the join is left to a shuffle join,
+    where adaptive execution splits skewed keys.
+    """
+    side = F.broadcast(small) if fits(small, max_rows) else small
+    return big.join(side, on, how)
