@@ -14,6 +14,8 @@ a second look are parsed again as variants.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,7 +124,8 @@ def infer_usage_schema(lines: DataFrame, line_col: str = "line") -> str:
     found = objects.select(F.schema_of_variant_agg(F.col("v"))).first()[0]
     if not found or not found.startswith("OBJECT"):
         return "STRUCT<>"
-    return "STRUCT<" + found[len("OBJECT<"):]
+    # Variant type names are DDL type names, except objects, which are structs.
+    return re.sub(r"\bOBJECT<", "STRUCT<", found)
 
 
 def read_usage_json_inferred(lines: DataFrame, line_col: str = "line",
