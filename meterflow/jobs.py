@@ -431,3 +431,38 @@ def live_snapshot(spark, data_dir):
 
 def publish_snapshot(spark, data_dir):
     return P.publication_replay(read_table(spark, data_dir, "snapshot_publications"))
+
+
+# ------------------------------------------------------------ refresh, serve
+def refresh_snapshot(spark, data_dir):
+    """Refresh from the newest run and return the published fact, read from storage."""
+    from meterflow.plans.refresh import refresh_run
+    S.configure(spark)
+    raw = raw_usage(spark, data_dir)
+    newest = raw.agg(F.max("run_id")).first()[0]
+    store = SnapshotStore(spark, S.new_work_dir(spark, "refresh_snapshot"))
+    refresh_run(store, raw.where(F.col("run_id") == newest), newest)
+    return store.pin().fact
+
+
+def refresh_runs_in_order(spark, data_dir):
+    """Refresh every run in ascending order and report what each built."""
+    from meterflow.plans.refresh import refresh_report, refresh_runs_in_order as refresh_all
+    S.configure(spark)
+    raw = raw_usage(spark, data_dir)
+    runs = [r[0] for r in raw.select("run_id").distinct().collect()]
+    store = SnapshotStore(spark, S.new_work_dir(spark, "refresh_runs_in_order"))
+    snapshots = refresh_all(store, raw, runs)
+    return refresh_report(snapshots)
+
+
+def serve_request_batch(spark, data_dir):
+    """Serve all polls as one batch against a snapshot of every usage record."""
+    from meterflow.plans.serve import STATUS_COLUMNS, serve_batch
+    S.configure(spark)
+    work = S.new_work_dir(spark, "serve_request_batch")
+    store = SnapshotStore(spark, f"{work}/store")
+    raw = raw_usage(spark, data_dir)
+    top = raw.agg(F.max("run_id")).first()[0] or "0000000000"
+    build_and_publish(store, normalize(raw), top)
+    return serve_batch(spark, polls(spark, data_dir), 0, store, f"{work}/out").select(*STATUS_COLUMNS)

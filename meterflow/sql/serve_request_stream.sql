@@ -1,0 +1,13 @@
+-- Served as a stream, the statuses equal those of one batch over all polls.
+WITH v AS (
+  SELECT poll_id, msg_no, RequestId,
+    CASE WHEN NOT coalesce(RequestIdentityType IN ('SubscriptionId', 'AccountId', 'EnrollmentId'), false)
+         THEN 'unknown_identity_type'
+         WHEN {int_text:Id:BIGINT} IS NULL THEN 'invalid_id' END AS invalid_reason
+  FROM messages
+)
+SELECT v.poll_id, v.msg_no, v.RequestId, CAST('0x' || substr(md5(v.RequestId), 1, 15) AS BIGINT) AS map_id,
+  CASE WHEN v.invalid_reason IS NULL THEN 'SUCCESS' ELSE 'FAILURE' END AS status,
+  v.invalid_reason AS reason,
+  CASE WHEN v.invalid_reason IS NULL THEN coalesce(rc.row_count, 0) ELSE 0 END AS row_count
+FROM v LEFT JOIN row_counts rc ON rc.poll_id = v.poll_id AND rc.msg_no = v.msg_no
