@@ -27,7 +27,6 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIME_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
               r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?)?"
               r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
-_CANONICAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _MICROS_PER_DAY = 86_400_000_000
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -55,19 +54,19 @@ def decimal_text(c: Column | str) -> Column:
 
 
 def time_text(c: Column | str) -> Column:
-    """ISO-like time text to a timestamp instant; null if it breaks the rule."""
+    """ISO-like time text to a timestamp instant; null if it breaks the rule.
+
+    One regular expression enforces the rule; the text is then completed to
+    a full ISO instant (midnight for a plain date, ``Z`` when no zone is given)
+    and read by Spark's built-in string-to-timestamp cast, which rejects
+    impossible calendar values and keeps microseconds.
+    """
     t = F.trim(_col(c))
-    date = F.regexp_extract(t, _TIME_TEXT, 1)
-    clock = F.regexp_extract(t, _TIME_TEXT, 2)
-    fraction = F.regexp_extract(t, _TIME_TEXT, 3)
-    zone = F.regexp_extract(t, _TIME_TEXT, 4)
-    canonical = F.concat(
-        date, F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."), F.rpad(fraction, 6, "0"),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(t.rlike(_TIME_TEXT), F.try_to_timestamp(canonical, F.lit(_CANONICAL_TIME_FORMAT)))
+    has_clock = F.substring(t, 11, 1).isin("T", " ")
+    full = F.when(has_clock, t).otherwise(F.concat(F.substring(t, 1, 10), F.lit("T00:00:00"), F.substring(t, 11, 6)))
+    zoned = full.endswith("Z") | (F.substring(full, -6, 1).isin("+", "-") & (F.substring(full, -3, 1) == ":"))
+    instant = F.when(zoned, full).otherwise(F.concat(full, F.lit("Z")))
+    return F.when(t.rlike(_TIME_TEXT), instant.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:
