@@ -40,7 +40,7 @@ from meterflow.schema import (
 from meterflow.sources import requests as Q
 from meterflow.sources import usage_text as U
 from meterflow.sources.landing import run_manifest as manifest
-from meterflow.sources.tables import read_table
+from meterflow.sources.tables import read_table, spread
 
 DEFAULT_ENROLLMENT = 69999999
 DEFAULT_ACCOUNT = 49999999
@@ -49,7 +49,7 @@ DEFAULT_SUBSCRIPTION = 2000000000
 
 # ---------------------------------------------------------------- the fact
 def raw_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "usage_records")
+    return spread(read_table(spark, data_dir, "usage_records"))
 
 
 def usage_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,13 @@ def rows_to_string_json(spark, data_dir):
 
 def append_run(spark, data_dir):
     """Append each run, in ascending run order, to an accumulated table."""
+    from meterflow.operators.append import append_run as add_run, read_accumulated
     raw = raw_usage(spark, data_dir)
     target = f"{S.new_work_dir(spark, 'append_run')}/usage"
     runs = [r[0] for r in raw.select("run_id").distinct().orderBy("run_id").collect()]
     for run_id in runs:
-        normalize(raw.where(F.col("run_id") == run_id), keep=["run_id"]).write.mode("append").parquet(target)
-    return spark.read.parquet(target) if runs else normalize(raw, keep=["run_id"])
+        add_run(target, raw.where(F.col("run_id") == run_id), run_id)
+    return read_accumulated(spark, target) if runs else normalize(raw, keep=["run_id"])
 
 
 # ------------------------------------------------------- resolvers, lookups
@@ -272,7 +273,7 @@ def audit_log(spark, data_dir):
 
 # ------------------------------------------------------------ text ingest
 def usage_lines(spark, data_dir):
-    return read_table(spark, data_dir, "usage_lines")
+    return spread(read_table(spark, data_dir, "usage_lines"))
 
 
 def scan_usage_json(spark, data_dir):

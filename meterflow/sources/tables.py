@@ -11,3 +11,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer tasks than cores.
+
+    Unsplittable inputs (gzip text, single-row-group Parquet) give one task per
+    file, which leaves the CPU-heavy parsing and typing to a few cores.  Only
+    then are rows redistributed round-robin; inputs that already split into
+    enough tasks are left alone, so large scans never pay a shuffle for this.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # partition count unavailable (e.g. a remote session)
+        return df
+    return df.repartition(target) if current < target else df

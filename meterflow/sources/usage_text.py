@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.schema import RAW_FIELDS, RAW_USAGE_SCHEMA, STORED_COLUMNS
+from meterflow.sources.tables import spread
 
 CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(RAW_USAGE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
@@ -107,9 +108,11 @@ def read_usage_text_files(spark: SparkSession, paths: list[str],
     rather than failing the run when ``ignore_corrupt_files`` is set.  The
     result feeds :func:`classify_usage_lines`.
     """
-    return (spark.read.option("ignoreCorruptFiles", str(ignore_corrupt_files).lower())
-            .text(paths)
-            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")))
+    lines = (spark.read.option("ignoreCorruptFiles", str(ignore_corrupt_files).lower())
+             .text(paths)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")))
+    # Gzip files do not split: one task per file unless spread.
+    return spread(lines)
 
 
 def infer_usage_schema(lines: DataFrame, line_col: str = "line") -> str:
