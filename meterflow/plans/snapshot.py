@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from meterflow.operators.resolvers import account_resolver, enrollment_resolver
 from meterflow.plans.layout import cover_usage, register_cover, table_name, write_cover
 from meterflow.plans.publication import live_snapshot
-from meterflow.schema import INGEST_TIME, SUBSCRIPTION, TYPED_USAGE_SCHEMA
+from meterflow.schema import SUBSCRIPTION, TYPED_USAGE_SCHEMA
 
 TABLES = ("fact", "enrollment_resolver", "account_resolver")
 _KEYS = {"fact": SUBSCRIPTION, "enrollment_resolver": "EnrollmentId", "account_resolver": "AccountId"}
@@ -96,9 +96,9 @@ class SnapshotStore:
          .write.mode("append").parquet(self.publications_path))
 
     # -- writing ---------------------------------------------------------
-    def write(self, fact: DataFrame, run_id: str, version: int) -> dict[str, str]:
+    def write(self, fact: DataFrame, run_id: str, version: int, check_unpublished: bool = True) -> dict[str, str]:
         """Write fact and resolvers of one unpublished version, replacing earlier tries."""
-        if self.is_published(run_id, version):
+        if check_unpublished and self.is_published(run_id, version):
             raise PublishedVersionError(f"version {version} of run {run_id} is already published")
         base = self.version_path(run_id, version)
         names = {t: self.name(t, run_id, version) for t in TABLES}
@@ -155,10 +155,13 @@ class SnapshotStore:
 
 def build_and_publish(store: SnapshotStore, fact: DataFrame, run_id: str, version: int | None = None) -> Snapshot:
     """Write a new version of ``run_id`` and publish it last."""
-    v = store.next_version(run_id) if version is None else int(version)
-    store.write(fact, run_id, v)
+    if version is None:
+        # One past the highest published version is unpublished by construction.
+        v = store.next_version(run_id)
+        store.write(fact, run_id, v, check_unpublished=False)
+    else:
+        v = int(version)
+        store.write(fact, run_id, v)
     store.publish(run_id, v)
     return store.snapshot(run_id, v)
 
-
-__all__ = ["Snapshot", "SnapshotStore", "PublishedVersionError", "build_and_publish", "INGEST_TIME"]
