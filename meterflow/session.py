@@ -13,10 +13,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the service relies on.  Bucketed scans must stay on so that a
-# lookup of one subscription reads one bucket of a bucketed fact.
+# Settings the service relies on.  Lookups keep Spark's automatic choice of
+# bucketed scans: a plain key filter then reads only the matching bucket's
+# files but splits them over many tasks, so a hot subscription's bucket is not
+# read by a single task.
 SERVICE_CONF = {
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.sources.bucketing.enabled": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }

@@ -48,12 +48,32 @@ def test_rewrite_replaces_and_leftovers_are_overwritten(spark, raw, scratch_dir)
     assert spark.table(name).count() == raw.count()
 
 
+def _scan_rows(df) -> int:
+    """Rows the file scan produced while running ``df``."""
+    df.collect()
+
+    def walk(p):
+        yield p
+        it = p.children().iterator()
+        while it.hasNext():
+            yield from walk(it.next())
+
+    plan = df._jdf.queryExecution().executedPlan()
+    return sum(n.metrics().apply("numOutputRows").value() for n in walk(plan) if "Scan" in n.nodeName())
+
+
 def test_lookup_reads_one_bucket(spark, raw, scratch_dir):
     store = SnapshotStore(spark, scratch_dir, buckets=8, resolver_buckets=4)
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     snap = build_and_publish(store, normalize_usage(raw), "r")
-    plan = snap.fact.where(F.col("SubscriptionId") == 2000000000)._jdf.queryExecution().executedPlan().toString()
-    assert "SelectedBucketsCount: 1 out of 8" in plan
+    wanted = snap.fact.where(F.col("SubscriptionId") == 2000000000)
+    bucket_rows = (snap.fact.select(F.pmod(F.hash("SubscriptionId"), F.lit(8)).alias("b"))
+                   .where(F.col("b") == F.pmod(F.hash(F.lit(2000000000).cast("bigint")), F.lit(8))).count())
+    spark.conf.set("spark.sql.parquet.filterPushdown", "false")
+    try:
+        read = _scan_rows(wanted)
+    finally:
+        spark.conf.set("spark.sql.parquet.filterPushdown", "true")
+    assert 0 < read == bucket_rows < snap.fact.count()
 
 
 def test_views_visible_from_other_sessions(spark, raw, scratch_dir):
