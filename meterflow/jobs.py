@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow import session as S
 from meterflow.functions.render import row_json, row_string_json
@@ -42,6 +43,10 @@ from meterflow.sources import usage_text as U
 from meterflow.sources.landing import run_manifest as manifest
 from meterflow.sources.tables import read_table, spread
 
+_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
+_CACHE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("run_id", T.StringType()),
+                              T.StructField("cached", T.BooleanType()), T.StructField("row_count", T.LongType())])
+
 DEFAULT_ENROLLMENT = 69999999
 DEFAULT_ACCOUNT = 49999999
 DEFAULT_SUBSCRIPTION = 2000000000
@@ -325,7 +330,7 @@ def _written_counts(store: SnapshotStore, run_id: str, version: int) -> DataFram
     spark = store.spark
     rows = [("fact", snap.fact.count()), ("enrollment_resolver", snap.enrollments.count()),
             ("account_resolver", snap.accounts.count())]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return S.rows_frame(spark, rows, _COUNT_SCHEMA)
 
 
 def write_snapshot(spark, data_dir):
@@ -346,7 +351,7 @@ def register_views(spark, data_dir):
     views = store.register_views("all", 1)
     other = spark.newSession()
     rows = [(t, other.table(f"global_temp.{v}").count()) for t, v in views.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return S.rows_frame(spark, rows, _COUNT_SCHEMA)
 
 
 def _clustered(spark, data_dir, n: int) -> DataFrame:
@@ -423,7 +428,7 @@ def cache_snapshot(spark, data_dir):
         for run_id in sorted({first, last}):
             name = store.name(t, run_id, 1)
             rows.append((t, run_id, spark.catalog.isCached(name), store.table(t, run_id, 1).count()))
-    return spark.createDataFrame(rows, "table_name string, run_id string, cached boolean, row_count bigint")
+    return S.rows_frame(spark, rows, _CACHE_SCHEMA)
 
 
 def live_snapshot(spark, data_dir):

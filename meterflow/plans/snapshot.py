@@ -15,7 +15,6 @@ another version's resolver.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from pyspark.sql import types as T
 from meterflow.operators.resolvers import account_resolver, enrollment_resolver
 from meterflow.plans.layout import cover_usage, register_cover, table_name, write_cover
 from meterflow.plans.publication import live_snapshot
+from meterflow.session import rows_frame
 from meterflow.schema import SUBSCRIPTION, TYPED_USAGE_SCHEMA
 
 TABLES = ("fact", "enrollment_resolver", "account_resolver")
@@ -78,7 +78,7 @@ class SnapshotStore:
         try:
             return self.spark.read.schema(PUBLICATION_SCHEMA).parquet(self.publications_path)
         except Exception:  # no publication yet
-            return self.spark.createDataFrame([], PUBLICATION_SCHEMA)
+            return rows_frame(self.spark, [], PUBLICATION_SCHEMA)
 
     def is_published(self, run_id: str, version: int) -> bool:
         p = self.publications()
@@ -90,10 +90,9 @@ class SnapshotStore:
 
     def publish(self, run_id: str, version: int) -> None:
         """Append the publication row; call only after every table is written."""
-        row = [(run_id, int(version), self.version_path(run_id, version),
-                _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(row, PUBLICATION_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.publications_path))
+        row = rows_frame(self.spark, [(run_id, int(version), self.version_path(run_id, version), None)],
+                         PUBLICATION_SCHEMA).withColumn("published_at", F.current_timestamp())
+        row.coalesce(1).write.mode("append").parquet(self.publications_path)
 
     # -- writing ---------------------------------------------------------
     def write(self, fact: DataFrame, run_id: str, version: int, check_unpublished: bool = True) -> dict[str, str]:
@@ -103,7 +102,10 @@ class SnapshotStore:
         base = self.version_path(run_id, version)
         names = {t: self.name(t, run_id, version) for t in TABLES}
         cover_usage(fact, names["fact"], f"{base}/fact", self.buckets)
-        stored = self.spark.table(names["fact"])
+        # Resolvers come from the written files read as plain Parquet: two
+        # columns, split by file, partially aggregated.  A bucketed read would
+        # aggregate a hot subscription's whole bucket in one task.
+        stored = self.spark.read.parquet(f"{base}/fact")
         for t, derive in (("enrollment_resolver", enrollment_resolver), ("account_resolver", account_resolver)):
             write_cover(derive(stored), names[t], f"{base}/{t}", _KEYS[t], self.resolver_buckets)
         return names

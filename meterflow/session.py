@@ -62,3 +62,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run, under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/meterflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def rows_frame(spark: SparkSession, rows: list[tuple], schema) -> "DataFrame":
+    """A small DataFrame of literal rows, built JVM side (no Python workers needed).
+
+    ``schema`` is a ``StructType``.  Used for bookkeeping rows such as
+    publications and pinned versions.
+    """
+    from pyspark.sql import functions as F
+
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
