@@ -54,6 +54,7 @@ DEFAULT_SUBSCRIPTION = 2000000000
 
 # ---------------------------------------------------------------- the fact
 def raw_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw usage records, spread over the cluster if the scan splits too little."""
     return spread(read_table(spark, data_dir, "usage_records"))
 
 
@@ -63,47 +64,58 @@ def usage_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_usage(spark, data_dir):
+    """Raw usage records, spread over the cluster if the scan splits too little."""
     return usage_fact(spark, data_dir)
 
 
 def normalize_usage_true_max_time(spark, data_dir):
+    """The typed 45-column fact: 21 fields converted, no row dropped."""
     return normalize(raw_usage(spark, data_dir), true_max_time=True)
 
 
 def cast_long(spark, data_dir):
+    """The typed fact with ``maxUsageTime`` parsed from its own text."""
     return usage_fact(spark, data_dir).select(
         *[c for c in STORED_COLUMNS if c in LONG_ID_COLUMNS or c == "BillableItemId"])
 
 
 def cast_int(spark, data_dir):
+    """The seven text ids and the billing month as 64-bit integers (``BillableItemId`` passes through)."""
     return usage_fact(spark, data_dir).select(*NARROW_INT_COLUMNS, *INT_TEXT_COLUMNS)
 
 
 def cast_double(spark, data_dir):
+    """Service and location ids narrowed to 32 bits, and the ``yyyyMMdd`` usage date as an integer."""
     return usage_fact(spark, data_dir).select(*DOUBLE_TEXT_COLUMNS)
 
 
 def parse_date(spark, data_dir):
+    """The exchange rate and the four unit prices as doubles."""
     return usage_fact(spark, data_dir).select("BillingMonthdt", "UsageDatedt")
 
 
 def parse_timestamp(spark, data_dir):
+    """Billing month and usage date as the UTC dates of their instants."""
     return usage_fact(spark, data_dir).select(*TIMESTAMP_TEXT_COLUMNS)
 
 
 def usage_day_start(spark, data_dir):
+    """Usage and ingest times as UTC instants."""
     return usage_fact(spark, data_dir).select("UsageDatedt", "maxUsageTime")
 
 
 def project_extract(spark, data_dir):
+    """``maxUsageTime`` set to midnight UTC of the typed usage date."""
     return served(usage_fact(spark, data_dir))
 
 
 def rows_to_json(spark, data_dir):
+    """The fact in served column order, enrollment first."""
     return usage_fact(spark, data_dir).select(*SERVED_COLUMNS, row_json().alias("content"))
 
 
 def rows_to_string_json(spark, data_dir):
+    """Each fact row with its extract JSON (served order, nulls left out)."""
     return usage_fact(spark, data_dir).select(*STORED_COLUMNS, row_string_json().alias("content"))
 
 
@@ -120,23 +132,28 @@ def append_run(spark, data_dir):
 
 # ------------------------------------------------------- resolvers, lookups
 def enrollment_resolver(spark, data_dir):
+    """Each fact row with a JSON object of all 45 values as strings."""
     return RV.enrollment_resolver(usage_fact(spark, data_dir))
 
 
 def account_resolver(spark, data_dir):
+    """Distinct enrollment-to-subscription pairs, nulls included."""
     return RV.account_resolver(usage_fact(spark, data_dir))
 
 
 def multi_owner_subscriptions(spark, data_dir):
+    """Distinct account-to-subscription pairs, nulls included."""
     fact = usage_fact(spark, data_dir)
     return RV.multi_owner_subscriptions(RV.enrollment_resolver(fact), RV.account_resolver(fact))
 
 
 def hot_subscriptions(spark, data_dir, share: float = 0.01):
+    """Subscriptions seen under several enrollments or accounts."""
     return RV.hot_subscriptions(usage_fact(spark, data_dir), share)
 
 
 def resolve_subscriptions(spark, data_dir, owner_type: str = "EnrollmentId", owner_id: int = DEFAULT_ENROLLMENT):
+    """Subscriptions holding at least ``share`` of all rows, for partition planning."""
     return resolve(RV.owner_resolver(usage_fact(spark, data_dir), owner_type), owner_type, owner_id)
 
 
@@ -151,54 +168,66 @@ def published_snapshot(spark: SparkSession, data_dir: str, purpose: str):
 
 
 def usage_by_subscription(spark, data_dir, subscription_id: int = DEFAULT_SUBSCRIPTION):
+    """Subscriptions seen under one enrollment or account."""
     snap = published_snapshot(spark, data_dir, "usage_by_subscription")
     return by_subscription(snap.fact, subscription_id)
 
 
 def usage_by_enrollment(spark, data_dir, enrollment_id: int = DEFAULT_ENROLLMENT, strict_owner: bool = False):
+    """All rows of one subscription, read from a published snapshot's bucketed fact."""
     snap = published_snapshot(spark, data_dir, "usage_by_enrollment")
     return usage_by_owner(snap.fact, snap.enrollments, "EnrollmentId", enrollment_id, strict_owner)
 
 
 def usage_by_enrollment_strict(spark, data_dir, enrollment_id: int = DEFAULT_ENROLLMENT):
+    """All rows of every subscription seen under one enrollment, from one pinned version."""
     return usage_by_enrollment(spark, data_dir, enrollment_id, strict_owner=True)
 
 
 def usage_by_account(spark, data_dir, account_id: int = DEFAULT_ACCOUNT, strict_owner: bool = False):
+    """The enrollment lookup restricted to rows recorded under that enrollment."""
     snap = published_snapshot(spark, data_dir, "usage_by_account")
     return usage_by_owner(snap.fact, snap.accounts, "AccountId", account_id, strict_owner)
 
 
 def usage_by_account_strict(spark, data_dir, account_id: int = DEFAULT_ACCOUNT):
+    """All rows of every subscription seen under one account, from one pinned version."""
     return usage_by_account(spark, data_dir, account_id, strict_owner=True)
 
 
 def filter_reporting_interval(spark, data_dir, start="2020-01-01", unit: str = "Month", duration: int = 1):
+    """The account lookup restricted to rows recorded under that account."""
     return interval_filter(usage_fact(spark, data_dir), start, unit, duration)
 
 
 # ----------------------------------------------------------------- requests
 def polls(spark, data_dir):
+    """Fact rows whose usage date lies in one reporting interval."""
     return read_table(spark, data_dir, "request_polls")
 
 
 def messages(spark, data_dir):
+    """Request polls as received."""
     return Q.decode_requests(polls(spark, data_dir))
 
 
 def decode_requests(spark, data_dir):
+    """Request messages decoded from every poll."""
     return messages(spark, data_dir)
 
 
 def rejected_polls(spark, data_dir):
+    """One row per request message, with its six string fields."""
     return Q.rejected_polls(polls(spark, data_dir)).select("poll_id", "received_at", "body")
 
 
 def encode_requests(spark, data_dir):
+    """Poll bodies that are not one JSON array, kept rather than lost."""
     return Q.encode_requests(messages(spark, data_dir))
 
 
 def attach_map_id(spark, data_dir):
+    """Each request rendered as JSON text for the ledger."""
     return Q.attach_map_id(messages(spark, data_dir))
 
 
@@ -210,31 +239,38 @@ def request_ledger(spark, data_dir):
 
 
 def invalid_requests(spark, data_dir):
+    """The numeric handle of each request id."""
     return RT.invalid_requests(messages(spark, data_dir))
 
 
 def _routing_inputs(spark, data_dir):
+    """Messages that fail before any lookup, with the reason."""
     fact = usage_fact(spark, data_dir)
     return messages(spark, data_dir), fact, RV.enrollment_resolver(fact), RV.account_resolver(fact)
 
 
 def route_requests(spark, data_dir):
+    """Every valid message with every fact row its identity selects, one fact join for all."""
     return RT.route_requests(*_routing_inputs(spark, data_dir))
 
 
 def route_requests_in_interval(spark, data_dir):
+    """Routing limited to each message's own reporting interval."""
     return RT.route_requests(*_routing_inputs(spark, data_dir), use_interval=True)
 
 
 def request_row_counts(spark, data_dir):
+    """Rows each valid message would receive, zero included."""
     return RT.request_row_counts(*_routing_inputs(spark, data_dir))
 
 
 def chunk_rows(spark, data_dir, size: int = C.DEFAULT_CHUNK_ROWS):
+    """The chunks each message's rows make, from counts alone."""
     return C.chunk_plan(RT.request_row_counts(*_routing_inputs(spark, data_dir)), size)
 
 
 def export_request_chunks(spark, data_dir, size: int = C.DEFAULT_CHUNK_ROWS):
+    """Each message's rows as JSON array chunks of at most ``size`` rows."""
     S.checkpoint_dir(spark)
     return C.export_chunks(RT.route_requests(*_routing_inputs(spark, data_dir)), size)
 
@@ -250,18 +286,22 @@ def deliver_chunks(spark, data_dir):
 
 # ------------------------------------------------------------------ receipts
 def receipts(spark, data_dir):
+    """Delivery receipts logged by the consumer."""
     return read_table(spark, data_dir, "delivery_receipts")
 
 
 def delivery_progress(spark, data_dir):
+    """Per request: chunks acknowledged, rows delivered, failed attempts, time span."""
     return R.delivery_progress(receipts(spark, data_dir))
 
 
 def undelivered_chunks(spark, data_dir):
+    """Chunks never acknowledged successfully, for redelivery."""
     return R.undelivered_chunks(receipts(spark, data_dir))
 
 
 def request_status(spark, data_dir):
+    """One outcome per request id, from validation and receipts."""
     return R.request_status(messages(spark, data_dir), receipts(spark, data_dir)).select("RequestId", "status", "reason")
 
 
@@ -278,14 +318,17 @@ def audit_log(spark, data_dir):
 
 # ------------------------------------------------------------ text ingest
 def usage_lines(spark, data_dir):
+    """Raw usage text lines, spread over the cluster if the scan splits too little."""
     return spread(read_table(spark, data_dir, "usage_lines"))
 
 
 def scan_usage_json(spark, data_dir):
+    """Accepted text lines as raw records under the fixed schema."""
     return U.scan_usage_lines(usage_lines(spark, data_dir))
 
 
 def quarantine_bad_lines(spark, data_dir):
+    """Rejected text lines, untouched, with the reason."""
     return U.rejected_lines(U.classify_usage_lines(usage_lines(spark, data_dir)), keep=["file_path", "line_no"])
 
 
@@ -298,6 +341,7 @@ def scan_tolerant(spark, data_dir):
 
 
 def scan_json_inferred(spark, data_dir):
+    """Text lines read with a schema inferred from the data."""
     return U.read_usage_json_inferred(usage_lines(spark, data_dir))
 
 
@@ -313,6 +357,7 @@ def ingest_text_run(spark, data_dir):
 
 
 def run_manifest(spark, data_dir):
+    """Slices, files and bytes of each delivery run from the landing listing."""
     return manifest(read_table(spark, data_dir, "run_files"))
 
 
@@ -362,12 +407,14 @@ def _clustered(spark, data_dir, n: int) -> DataFrame:
 
 
 def cluster_by_subscription(spark, data_dir, n: int = 158):
+    """Per subscription, its rows and how many partitions of the clustered layout hold them."""
     df = _clustered(spark, data_dir, n)
     return (df.groupBy(SUBSCRIPTION)
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("_file").alias("partitions")))
 
 
 def sort_by_ingest_time(spark, data_dir, n: int = 158):
+    """Per subscription, rows out of ingest-time order within their partition of the clustered layout."""
     from pyspark.sql import Window
     df = _clustered(spark, data_dir, n)
     prev = F.lag("maxVortexIngestTime").over(Window.partitionBy("_file").orderBy("_row"))
@@ -378,6 +425,7 @@ def sort_by_ingest_time(spark, data_dir, n: int = 158):
 
 
 def cover_usage(spark, data_dir, buckets: int = 158):
+    """The fact written as a subscription-bucketed covering copy, read back."""
     S.configure(spark)
     work = S.new_work_dir(spark, "cover_usage")
     name = L.table_name(work, "fact", "cover")
@@ -393,10 +441,12 @@ def _cover_resolver(spark, data_dir, owner: str, buckets: int = 16):
 
 
 def cover_enrollment_resolver(spark, data_dir):
+    """The enrollment resolver written as an enrollment-bucketed copy, read back."""
     return _cover_resolver(spark, data_dir, "EnrollmentId")
 
 
 def cover_account_resolver(spark, data_dir):
+    """The account resolver written as an account-bucketed copy, read back."""
     return _cover_resolver(spark, data_dir, "AccountId")
 
 
@@ -432,10 +482,12 @@ def cache_snapshot(spark, data_dir):
 
 
 def live_snapshot(spark, data_dir):
+    """The version readers must use: greatest run, then greatest version."""
     return P.live_snapshot(read_table(spark, data_dir, "snapshot_publications"))
 
 
 def publish_snapshot(spark, data_dir):
+    """The publication log replayed: the live version after each publication."""
     return P.publication_replay(read_table(spark, data_dir, "snapshot_publications"))
 
 

@@ -37,6 +37,21 @@ def resolve_subscriptions(resolver: DataFrame, owner: str, owner_id: int) -> Dat
             .select(SUBSCRIPTION).distinct())
 
 
+def restrict_to_keys(fact: DataFrame, keys: DataFrame, key_limit: int = DEFAULT_KEY_LIMIT) -> DataFrame:
+    """Narrow the fact to the subscriptions in ``keys`` when they are few.
+
+    Up to ``key_limit`` distinct ids are fetched (a bounded collect) and
+    applied as an ``IN`` filter, so the scan reads only the matching buckets'
+    files and skips row groups.  Beyond that the fact is returned unchanged and
+    the caller's join does the selecting.
+    """
+    found = [r[0] for r in keys.select(SUBSCRIPTION).where(F.col(SUBSCRIPTION).isNotNull())
+             .distinct().limit(key_limit + 1).collect()]
+    if len(found) > key_limit:
+        return fact
+    return fact.where(F.col(SUBSCRIPTION).isin(found)) if found else fact.where(F.lit(False))
+
+
 def usage_by_owner(fact: DataFrame, resolver: DataFrame, owner: str, owner_id: int,
                    strict_owner: bool = False, key_limit: int = DEFAULT_KEY_LIMIT) -> DataFrame:
     """All usage of the subscriptions seen under one enrollment or account."""

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from meterflow.functions.conversions import integer_text
 from meterflow.operators.interval import in_interval, request_interval
 from meterflow.operators.joins import join_small
-from meterflow.operators.lookup import project_extract
+from meterflow.operators.lookup import project_extract, restrict_to_keys
 from meterflow.operators.resolvers import subscription_row_counts
 from meterflow.schema import IDENTITY_TYPES, SUBSCRIPTION
 
 MESSAGE_KEY = ("poll_id", "msg_no")
+# Batches asking for at most this many subscriptions read only their buckets.
+BATCH_KEY_LIMIT = 10_000
 REASON_UNKNOWN_TYPE = "unknown_identity_type"
 REASON_INVALID_ID = "invalid_id"
 
@@ -58,11 +60,13 @@ def request_subscriptions(valid: DataFrame, enrollments: DataFrame, accounts: Da
 
 
 def route_requests(messages: DataFrame, fact: DataFrame, enrollments: DataFrame, accounts: DataFrame,
-                   use_interval: bool = False) -> DataFrame:
+                   use_interval: bool = False, key_limit: int = BATCH_KEY_LIMIT) -> DataFrame:
     """One row per (valid message, selected fact row), in served order.
 
     With ``use_interval`` each message is also limited to its own reporting
-    interval; a message with an invalid interval selects nothing.
+    interval; a message with an invalid interval selects nothing.  When the
+    batch asks for at most ``key_limit`` subscriptions, the fact scan reads
+    only their buckets.
     """
     valid = validate_requests(messages).where(F.col("_reason").isNull())
     carry: tuple[str, ...] = ()
@@ -70,14 +74,14 @@ def route_requests(messages: DataFrame, fact: DataFrame, enrollments: DataFrame,
         valid = request_interval(valid).where(F.col("_interval_ok"))
         carry = ("_start", "_end")
     pairs = request_subscriptions(valid, enrollments, accounts, carry)
-    rows = join_small(fact, pairs, SUBSCRIPTION)
+    rows = join_small(restrict_to_keys(fact, pairs, key_limit), pairs, SUBSCRIPTION)
     if use_interval:
         rows = rows.where(F.col("_start").isNull() | in_interval(F.col("UsageDatedt"), F.col("_start"), F.col("_end")))
     return project_extract(rows, prefix=[*MESSAGE_KEY, "RequestId"])
 
 
 def request_row_counts(messages: DataFrame, fact: DataFrame, enrollments: DataFrame,
-                       accounts: DataFrame) -> DataFrame:
+                       accounts: DataFrame, key_limit: int = BATCH_KEY_LIMIT) -> DataFrame:
     """Rows each valid message would receive (0 allowed), without moving rows.
 
     Per-subscription counts are aggregated map side first, so the cost is one
@@ -85,7 +89,7 @@ def request_row_counts(messages: DataFrame, fact: DataFrame, enrollments: DataFr
     """
     valid = validate_requests(messages).where(F.col("_reason").isNull())
     pairs = request_subscriptions(valid, enrollments, accounts)
-    counts = subscription_row_counts(fact.where(F.col(SUBSCRIPTION).isNotNull()))
+    counts = subscription_row_counts(restrict_to_keys(fact, pairs, key_limit))
     per_msg = (pairs.join(counts, SUBSCRIPTION).groupBy(*MESSAGE_KEY)
                .agg(F.sum("row_count").alias("row_count")))
     return (valid.select(*MESSAGE_KEY, "RequestId").join(per_msg, list(MESSAGE_KEY), "left")
