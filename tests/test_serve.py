@@ -98,3 +98,16 @@ def test_failing_chunk_makes_request_fail(spark, polls, store, scratch_dir):
     assert statuses["bad"] == ("FAILURE", "unknown_identity_type")
     sent = os.listdir(os.path.join(scratch_dir, "outbox"))
     assert len(sent) == chunks.where("chunk_no != 1").count()
+
+
+def test_statuses_follow_receipts_when_pushing(spark, polls, store, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    sender = FlakySender(os.path.join(scratch_dir, "outbox"), broken_chunk=1)
+    got = {r.RequestId: (r.status, r.reason) for r in serve_batch(spark, polls, 0, store, out, size=2,
+                                                                   sender=sender).collect()}
+    chunks = read_served(spark, out, "chunks")
+    many = {r.RequestId for r in chunks.where("chunk_no = 1").collect()}
+    assert many and all(got[rid] == ("FAILURE", "undelivered") for rid in many)
+    assert got["bad"] == ("FAILURE", "unknown_identity_type")
+    one = {r.RequestId for r in chunks.collect()} - many
+    assert all(got[rid] == ("SUCCESS", None) for rid in one)
