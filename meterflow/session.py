@@ -31,11 +31,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "meterflow", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "meterflow", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with UTC time, the service settings and no web UI."""
-    b = (SparkSession.builder.master(master).appName(app_name)
-         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    """A session with UTC time, the service settings and no web UI.
+
+    ``master`` and ``shuffle_partitions`` default to what ``spark-submit`` or
+    the cluster configures.
+    """
+    b = SparkSession.builder.appName(app_name)
+    if master:
+        b = b.master(master)
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    b = (b
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false"))
     for k, v in {**SERVICE_CONF, **(extra or {})}.items():
