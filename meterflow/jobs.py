@@ -401,26 +401,17 @@ def register_views(spark, data_dir):
 def _clustered(spark, data_dir, n: int) -> DataFrame:
     path = f"{S.new_work_dir(spark, 'clustered')}/fact"
     L.write_clustered(usage_fact(spark, data_dir), path, n)
-    return spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_file"),
-                                           F.col("_metadata.row_index").alias("_row"))
+    return L.read_with_position(spark, path)
 
 
 def cluster_by_subscription(spark, data_dir, n: int = 158):
     """Per subscription, its rows and how many partitions of the clustered layout hold them."""
-    df = _clustered(spark, data_dir, n)
-    return (df.groupBy(SUBSCRIPTION)
-            .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("_file").alias("partitions")))
+    return L.partitions_per_subscription(_clustered(spark, data_dir, n))
 
 
 def sort_by_ingest_time(spark, data_dir, n: int = 158):
     """Per subscription, rows out of ingest-time order within their partition of the clustered layout."""
-    from pyspark.sql import Window
-    df = _clustered(spark, data_dir, n)
-    prev = F.lag("maxVortexIngestTime").over(Window.partitionBy("_file").orderBy("_row"))
-    has_prev = F.lag(F.lit(1)).over(Window.partitionBy("_file").orderBy("_row")).isNotNull()
-    bad = has_prev & ((prev.isNotNull() & F.col("maxVortexIngestTime").isNull()) | (F.col("maxVortexIngestTime") < prev))
-    return (df.select(SUBSCRIPTION, bad.alias("_bad")).groupBy(SUBSCRIPTION)
-            .agg(F.count(F.lit(1)).alias("row_count"), F.sum(F.col("_bad").cast("bigint")).alias("out_of_order")))
+    return L.ingest_order_violations(_clustered(spark, data_dir, n))
 
 
 def cover_usage(spark, data_dir, buckets: int = 158):

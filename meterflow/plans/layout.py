@@ -33,6 +33,35 @@ def write_clustered(fact: DataFrame, path: str, n: int = 158) -> None:
     sort_by_ingest_time(cluster_by_subscription(fact, n)).write.mode("overwrite").parquet(path)
 
 
+def read_with_position(spark: SparkSession, path: str) -> DataFrame:
+    """A written layout with each row's file (``_file``) and position in it (``_row``)."""
+    return spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_file"),
+                                           F.col("_metadata.row_index").alias("_row"))
+
+
+def partitions_per_subscription(layout: DataFrame) -> DataFrame:
+    """Per subscription (null is one group): its rows and the number of files holding them."""
+    return (layout.groupBy(SUBSCRIPTION)
+            .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("_file").alias("partitions")))
+
+
+def ingest_order_violations(layout: DataFrame) -> DataFrame:
+    """Per subscription: rows whose file predecessor has a later ingest time, or a null after a value.
+
+    Each row meets the row just before it in the same file through a join on
+    ``(file, row index)``, which spreads evenly over tasks even when one file
+    holds a hot subscription.
+    """
+    df = layout.select(SUBSCRIPTION, INGEST_TIME, "_file", "_row")
+    before = df.select("_file", (F.col("_row") + 1).alias("_row"),
+                       F.col(INGEST_TIME).alias("_prev"), F.lit(True).alias("_has_prev"))
+    cur, prev = F.col(INGEST_TIME), F.col("_prev")
+    bad = F.coalesce(F.col("_has_prev"), F.lit(False)) & ((prev.isNotNull() & cur.isNull()) | (cur < prev))
+    return (df.join(before, ["_file", "_row"], "left").select(SUBSCRIPTION, bad.alias("_bad"))
+            .groupBy(SUBSCRIPTION)
+            .agg(F.count(F.lit(1)).alias("row_count"), F.sum(F.col("_bad").cast("bigint")).alias("out_of_order")))
+
+
 def table_name(root: str, kind: str, tag: str) -> str:
     """Catalog name of a covering copy: unique per store root, kind and version tag."""
     h = hashlib.sha1(root.encode("utf-8")).hexdigest()[:8]

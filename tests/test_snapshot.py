@@ -94,3 +94,16 @@ def test_publication_replay(spark):
     assert rows == [("2020010100", 1, "2020010100", 1, True), ("2020010104", 1, "2020010104", 1, True),
                     ("2020010100", 2, "2020010104", 1, False)]
     assert [tuple(r) for r in live_snapshot(log).collect()] == [("2020010104", 1, "p2")]
+
+
+def test_layout_checks_detect_disorder(spark, raw, scratch_dir):
+    fact = normalize_usage(raw)
+    good, bad = os.path.join(scratch_dir, "good"), os.path.join(scratch_dir, "bad")
+    L.write_clustered(fact, good, 4)
+    fact.repartition(3).write.parquet(bad)
+    ok = L.ingest_order_violations(L.read_with_position(spark, good))
+    assert ok.agg(F.sum("out_of_order")).first()[0] == 0
+    assert L.partitions_per_subscription(L.read_with_position(spark, good)).where("partitions > 1").count() == 0
+    messy = L.ingest_order_violations(L.read_with_position(spark, bad))
+    assert messy.agg(F.sum("out_of_order")).first()[0] > 0
+    assert L.partitions_per_subscription(L.read_with_position(spark, bad)).where("partitions > 1").count() > 0
