@@ -36,7 +36,7 @@ from meterflow.plans import publication as P
 from meterflow.plans.snapshot import SnapshotStore, build_and_publish
 from meterflow.schema import (
     DOUBLE_TEXT_COLUMNS, INT_TEXT_COLUMNS, LONG_ID_COLUMNS, NARROW_INT_COLUMNS, SERVED_COLUMNS,
-    STORED_COLUMNS, SUBSCRIPTION, TIMESTAMP_TEXT_COLUMNS,
+    STORED_COLUMNS, TIMESTAMP_TEXT_COLUMNS,
 )
 from meterflow.sources import requests as Q
 from meterflow.sources import usage_text as U
