@@ -52,9 +52,12 @@ def request_subscriptions(valid: DataFrame, enrollments: DataFrame, accounts: Da
     direct = valid.where(kind == "SubscriptionId").select(*cols, F.col("_id").alias(SUBSCRIPTION))
 
     def via(resolver: DataFrame, owner: str) -> DataFrame:
+        # One batch's requests of one type: adaptive execution sees their
+        # size at run time and broadcasts them; the resolver is never shuffled
+        # to meet them unless they turn out large.
         asks = valid.where(kind == owner).select(*cols, F.col("_id").alias(owner))
         owned = resolver.where(F.col(SUBSCRIPTION).isNotNull() & F.col(owner).isNotNull())
-        return join_small(owned, asks, owner).select(*cols, SUBSCRIPTION)
+        return owned.join(asks, owner).select(*cols, SUBSCRIPTION)
 
     return direct.unionByName(via(enrollments, "EnrollmentId")).unionByName(via(accounts, "AccountId"))
 
