@@ -111,7 +111,6 @@ _FACT_OPTIONS = {
     "rebuild_cover": {"extra_columns": ", run_id"},
     "refresh_snapshot": {"extra_columns": ", run_id"},
     "refresh_runs_in_order": {"extra_columns": ", run_id"},
-    "refresh_stream_restart": {"extra_columns": ", run_id"},
     "ingest_text_run": {"extra_columns": ", file_path, line_no", "source": "accepted"},
 }
 # Statements that read the accepted text lines as the fact's source.

@@ -82,3 +82,17 @@ def test_accepted_values_and_untouched_rejects(spark):
     rej = {r["line_no"]: r for r in rejected_lines(classify_usage_lines(df), keep=["line_no"]).collect()}
     assert rej[16]["line"] == LINES[16]
     assert len(acc) + len(rej) + 2 == len(LINES)
+
+
+def test_inferred_schema_read(spark):
+    from meterflow.sources.usage_text import read_usage_json_inferred
+
+    # Made-up lines for the test: two objects with different fields, and junk.
+    lines = spark.createDataFrame(
+        [("f", 1, '{"AccountId":"1","TotalCharges":2.5,"Extra":{"k":[1,2]}}'), ("f", 2, '{"AccountId":"2","Qty":3}'),
+         ("f", 3, "not json"), ("f", 4, "[1,2]")], "file_path string, line_no long, line string")
+    df = read_usage_json_inferred(lines)
+    assert set(df.columns) == {"file_path", "line_no", "AccountId", "TotalCharges", "Extra", "Qty"}
+    rows = {r.line_no: r for r in df.collect()}
+    assert set(rows) == {1, 2}
+    assert rows[1].TotalCharges == 2.5 and rows[1].Extra.k == [1, 2] and rows[2].Qty == 3
