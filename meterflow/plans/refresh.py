@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.normalize import normalize_usage
 from meterflow.plans.snapshot import Snapshot, SnapshotStore, build_and_publish
+from meterflow.sources.landing import data_files
+from meterflow.sources.usage_text import accepted_records, classify_usage_lines, read_usage_text_files, rejected_lines
 
 REPORT_COLUMNS = ["run_id", "fact_rows", "enrollment_pairs", "account_pairs"]
 
@@ -44,3 +46,26 @@ def refresh_report(snapshots: list[Snapshot]) -> DataFrame:
 def refresh_runs_in_order(store: SnapshotStore, raw: DataFrame, run_ids: list[str]) -> list[Snapshot]:
     """Refresh each run in ascending order; each publishes when complete."""
     return [refresh_run(store, raw.where(F.col("run_id") == r), r) for r in sorted(run_ids)]
+
+
+def run_files(listing: DataFrame, run_id: str) -> list[str]:
+    """Data files of one run from a landing listing (a run has a few hundred at most)."""
+    return [r[0] for r in data_files(listing).where(F.col("run_id") == run_id).select("path").collect()]
+
+
+def refresh_run_from_files(store: SnapshotStore, paths: list[str], run_id: str, quarantine: str) -> Snapshot:
+    """Refresh a run straight from its delivered files.
+
+    Every slice's files are read as text (unreadable files skipped), lines are
+    parsed once under the fixed raw schema (the parsed lines are kept under
+    ``quarantine/run_id=<id>/parsed`` so nothing is parsed twice), rejected
+    lines are written to ``quarantine/run_id=<id>/lines``, and the accepted
+    records are typed and published as a new version.
+    """
+    spark = store.spark
+    classified = classify_usage_lines(read_usage_text_files(spark, paths))
+    path = f"{quarantine.rstrip('/')}/run_id={run_id}"
+    classified.write.mode("overwrite").parquet(f"{path}/parsed")
+    parsed = spark.read.parquet(f"{path}/parsed")
+    rejected_lines(parsed, keep=["file_path"]).write.mode("overwrite").parquet(f"{path}/lines")
+    return refresh_run(store, accepted_records(parsed), run_id)

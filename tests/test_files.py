@@ -33,3 +33,25 @@ def test_landing_listing_to_manifest(spark, scratch_dir):
     _land(scratch_dir)
     m = run_manifest(list_landing(spark, scratch_dir)).collect()
     assert [(r.run_id, r.slices, r.file_count) for r in m] == [("2020010100", [1, 2], 2)]
+
+
+def test_refresh_from_landing_files(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from meterflow.operators.lookup import usage_by_owner
+    from meterflow.plans.refresh import refresh_run_from_files, run_files
+    from meterflow.plans.snapshot import SnapshotStore
+
+    _land(scratch_dir)
+    listing = list_landing(spark, scratch_dir)
+    paths = run_files(listing, "2020010100")
+    assert len(paths) == 2
+    store = SnapshotStore(spark, f"{scratch_dir}/store", buckets=4, resolver_buckets=2)
+    snap = refresh_run_from_files(store, paths, "2020010100", f"{scratch_dir}/quarantine")
+    assert store.live() == ("2020010100", 1)
+    assert snap.fact.count() == 1 and snap.fact.first().SubscriptionId == 7
+    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine/run_id=2020010100/lines")
+    assert sorted(r.reason for r in quarantined.collect()) == ["bad_type", "not_object"]
+    by_account = usage_by_owner(snap.fact, snap.accounts, "AccountId", 1)
+    assert [r.SubscriptionId for r in by_account.select("SubscriptionId").collect()] == [7]
+    assert snap.fact.where(F.col("AccountId") == 2).count() == 0
