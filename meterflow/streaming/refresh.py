@@ -55,6 +55,18 @@ def start_refresh_stream(spark: SparkSession, ready_landing: str, store: Snapsho
     return w.start()
 
 
+def files_loader(spark: SparkSession, listing: DataFrame) -> Callable[[str], DataFrame]:
+    """``load_run`` for delivered files: a run's data files from the landing listing,
+    read as text (unreadable files skipped) and parsed under the fixed raw schema."""
+    from meterflow.plans.refresh import run_files
+    from meterflow.sources.usage_text import accepted_records, classify_usage_lines, read_usage_text_files
+
+    def load(run_id: str) -> DataFrame:
+        return accepted_records(classify_usage_lines(read_usage_text_files(spark, run_files(listing, run_id))))
+
+    return load
+
+
 def refreshed_runs_report(store: SnapshotStore) -> DataFrame:
     """What each published run's latest version holds (rows and resolver pairs)."""
     latest = (store.publications().groupBy("run_id").agg(F.max("version").alias("version"))

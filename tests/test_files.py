@@ -55,3 +55,23 @@ def test_refresh_from_landing_files(spark, scratch_dir):
     by_account = usage_by_owner(snap.fact, snap.accounts, "AccountId", 1)
     assert [r.SubscriptionId for r in by_account.select("SubscriptionId").collect()] == [7]
     assert snap.fact.where(F.col("AccountId") == 2).count() == 0
+
+
+def test_refresh_stream_from_landing_files(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from meterflow.plans.snapshot import SnapshotStore
+    from meterflow.session import rows_frame
+    from meterflow.streaming.refresh import files_loader, refreshed_runs_report, start_refresh_stream
+
+    _land(scratch_dir)
+    store = SnapshotStore(spark, f"{scratch_dir}/store", buckets=4, resolver_buckets=2)
+    ready = f"{scratch_dir}/ready"
+    rows_frame(spark, [("2020010100",)], T.StructType([T.StructField("run_id", T.StringType())])) \
+        .write.parquet(ready)
+    load = files_loader(spark, list_landing(spark, scratch_dir))
+    start_refresh_stream(spark, ready, store, load, f"{scratch_dir}/checkpoint").awaitTermination()
+    start_refresh_stream(spark, ready, store, load, f"{scratch_dir}/checkpoint").awaitTermination()
+    report = [tuple(r) for r in refreshed_runs_report(store).collect()]
+    assert report == [("2020010100", 1, 1, 1)]
+    assert store.publications().count() == 1
