@@ -25,7 +25,7 @@ from meterflow.schema import IDENTITY_TYPES, SUBSCRIPTION
 
 MESSAGE_KEY = ("poll_id", "msg_no")
 # Batches asking for at most this many subscriptions read only their buckets.
-BATCH_KEY_LIMIT = 10_000
+BATCH_KEY_LIMIT = 1_000
 REASON_UNKNOWN_TYPE = "unknown_identity_type"
 REASON_INVALID_ID = "invalid_id"
 

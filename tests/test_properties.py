@@ -49,7 +49,7 @@ def _model(rows, reqs):
 
 
 @settings(max_examples=15, deadline=None)
-@given(fact_rows, requests, st.integers(1, 5), st.sampled_from([0, 10_000]))
+@given(fact_rows, requests, st.integers(1, 5), st.sampled_from([0, 1_000]))
 def test_routing_matches_model(spark, rows, reqs, parts, key_limit):
     fact = _fact(spark, rows, parts)
     msgs = _messages(spark, reqs)
