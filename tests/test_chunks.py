@@ -33,10 +33,10 @@ def _routed(spark, n_rows, n_messages):
     return base.select(*cols)
 
 
-@pytest.mark.parametrize("shard_rows", [1_000_000, 700])
-def test_export_every_row_once(spark, shard_rows):
+@pytest.mark.parametrize("size,shard_rows", [(1000, 1_000_000), (1000, 700), (100, 3000), (7, 2000)])
+def test_export_every_row_once(spark, size, shard_rows):
     routed = _routed(spark, 12001, 3)
-    chunks = export_chunks(routed, size=1000, shard_rows=shard_rows).collect()
+    chunks = export_chunks(routed, size=size, shard_rows=shard_rows).collect()
     by_msg = {}
     for c in chunks:
         items = json.loads(c.payload)
@@ -45,7 +45,7 @@ def test_export_every_row_once(spark, shard_rows):
     for msg_no, parts in by_msg.items():
         parts.sort()
         assert [p[0] for p in parts] == list(range(len(parts)))
-        assert all(p[1] == 1000 for p in parts[:-1]) and 0 < parts[-1][1] <= 1000
+        assert all(p[1] == size for p in parts[:-1]) and 0 < parts[-1][1] <= size
         got = sorted((i["SubscriptionId"], i["BillableItemId"]) for p in parts for i in p[2])
         want = sorted((r.SubscriptionId, r.BillableItemId) for r in routed.where(F.col("msg_no") == msg_no).collect())
         assert got == want
