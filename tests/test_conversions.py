@@ -1,4 +1,4 @@
-"""Typed conversions against plain-Python references of the same rules."""
+"""Typed conversions against plain-Python models of the same rules."""
 
 import datetime as dt
 import re
@@ -14,7 +14,7 @@ from meterflow.functions.conversions import (
 UTC = dt.timezone.utc
 
 
-def ref_integer(text, bits=64):
+def model_integer(text, bits=64):
     if text is None:
         return None
     t = text.strip(" ")
@@ -24,7 +24,7 @@ def ref_integer(text, bits=64):
     return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
 
 
-def ref_time(text):
+def model_time(text):
     """Micros since epoch by the time rule, or None."""
     if text is None:
         return None
@@ -55,7 +55,7 @@ def _eval(spark, values, expr):
 
 def test_fixture_integers(spark):
     values = [" 12 ", "", "x", "1e3", "12.7", "N/A", "-5", "+7", "１２", "99999999999999999999", None]
-    assert _eval(spark, values, integer_text) == [ref_integer(v) for v in values]
+    assert _eval(spark, values, integer_text) == [model_integer(v) for v in values]
     assert _eval(spark, ["2147483648", "-2147483648"], lambda c: integer_text(c, "int")) == [None, -(2 ** 31)]
 
 
@@ -72,7 +72,7 @@ def test_fixture_decimals(spark):
 def test_fixture_times(spark):
     got = _eval(spark, ["2020-01-01T05:06:07.1234567Z", "1/2/2020", "20200101", "2020-02-30"],
                 lambda c: F.unix_micros(time_text(c)))
-    assert got == [ref_time("2020-01-01T05:06:07.1234567Z"), None, None, None]
+    assert got == [model_time("2020-01-01T05:06:07.1234567Z"), None, None, None]
     assert _eval(spark, ["2020-01-01T23:30:00-08:00", "2020-01-15"], date_text) == [dt.date(2020, 1, 2), dt.date(2020, 1, 15)]
 
 
@@ -83,7 +83,7 @@ def test_dates_ignore_session_zone(spark):
                     lambda c: F.unix_micros(utc_midnight(date_text(c))))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got == [ref_time("2020-01-02"), ref_time("2019-12-31")]
+    assert got == [model_time("2020-01-02"), model_time("2019-12-31")]
 
 
 time_texts = st.one_of(
@@ -99,12 +99,12 @@ time_texts = st.one_of(
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(time_texts, min_size=1, max_size=40))
-def test_time_rule_matches_reference(spark, values):
-    assert _eval(spark, values, lambda c: F.unix_micros(time_text(c))) == [ref_time(v) for v in values]
+def test_time_rule_matches_python_model(spark, values):
+    assert _eval(spark, values, lambda c: F.unix_micros(time_text(c))) == [model_time(v) for v in values]
 
 
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.one_of(st.integers(-2 ** 70, 2 ** 70).map(str),
                           st.text(alphabet="0123456789 +-.e", max_size=24)), min_size=1, max_size=40))
-def test_integer_rule_matches_reference(spark, values):
-    assert _eval(spark, values, integer_text) == [ref_integer(v) for v in values]
+def test_integer_rule_matches_python_model(spark, values):
+    assert _eval(spark, values, integer_text) == [model_integer(v) for v in values]

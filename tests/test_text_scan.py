@@ -8,8 +8,8 @@ from meterflow.sources.usage_text import classify_usage_lines, rejected_lines, s
 KINDS = {n: t.simpleString() for n, t in RAW_FIELDS}
 
 
-def ref_classify(line):
-    """Plain-Python statement of the acceptance rule."""
+def model_classify(line):
+    """Plain-Python model of the acceptance rule."""
     t = line.strip(" \t\r\n")
     if not t:
         return "blank"
@@ -65,10 +65,10 @@ LINES = [
 ]
 
 
-def test_classification_matches_reference(spark):
+def test_classification_matches_python_model(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(LINES)], "line_no long, line string")
     got = {r["line_no"]: r["_reason"] for r in classify_usage_lines(df).select("line_no", "_reason").collect()}
-    assert got == {i: ref_classify(line) for i, line in enumerate(LINES)}
+    assert got == {i: model_classify(line) for i, line in enumerate(LINES)}
 
 
 def test_accepted_values_and_untouched_rejects(spark):
