@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, edit_fingerprints, mixing, sharding, simhash, toxicity
+from meterflow.llm import (
+    decontamination, edit_fingerprints, line_dedup, mixing, quality, sharding, simhash, toxicity,
+)
 from meterflow.sources.tables import read_table
 
 
@@ -23,6 +25,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contaminated(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one, and which."""
+    return line_dedup.repeated_lines(documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document and whether to keep it."""
+    return quality.score_quality(documents(spark, data_dir))
+
+
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all texts and of their edited versions, and how alike they are."""
     return edit_fingerprints.compare_with_edits(documents(spark, data_dir))
