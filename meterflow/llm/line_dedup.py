@@ -15,21 +15,15 @@ from meterflow.llm.storage import written
 NEAR_WORDS = 5  # from this length on, one changed word leaves a line 80 % the same
 
 
-def _words(line: Column) -> Column:
-    return F.filter(F.split(line, r"\s+"), lambda w: w != "")
-
-
-def _halves(words: Column) -> Column:
+def _halves(text: Column, size: Column) -> Column:
     """Hashes of the line's first and last half, which an edit in the other half leaves alone.
 
     A line with one word more has halves of the same lengths among its own.
     """
-    size = F.size(words)
-    short, long = ((size - 1) / 2).cast("int"), (size / 2).cast("int")
     return F.array_distinct(F.flatten(F.array(*[
-        F.array(F.struct(F.lit(True).alias("first"), n.alias("kept"), F.xxhash64(n, F.slice(words, 1, n)).alias("half")),
-                F.struct(F.lit(False).alias("first"), n.alias("kept"), F.xxhash64(n, F.slice(words, size - n + 1, n)).alias("half")))
-        for n in (short, long)])))
+        F.array(F.struct(F.lit(True).alias("first"), n.alias("kept"), F.xxhash64(n, F.call_function("substring_index", text, F.lit(" "), n)).alias("half")),
+                F.struct(F.lit(False).alias("first"), n.alias("kept"), F.xxhash64(n, F.call_function("substring_index", text, F.lit(" "), -n)).alias("half")))
+        for n in (((size - 1) / 2).cast("int"), (size / 2).cast("int"))])))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -43,16 +37,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Documents are ordered by ``doc_id``, lines by position.  Equal lines have 0
     edits.  Lines of five or more words also repeat an earlier line from which
-    they differ by one replaced, left out or added word (1 edit).  White space
-    between words does not count for those.  Blank lines are never dropped.
+    they differ by one replaced, left out or added word (1 edit).  Words
+    are what single spaces separate.  Blank lines are never dropped.
     Null texts have no lines, and rows without ``doc_id`` are not deduplicated.
     Of repeated rows, equal lines share one place and are kept or dropped together.
     """
     lines = lines_of(docs.where("doc_id is not null"))
-    words = _words(F.col("text"))
+    lines = lines.withColumn("size", F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)
     keyed = written(lines.select(
         F.struct("doc_id", "line").alias("place"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"),
-        F.when(F.size(words) >= NEAR_WORDS, _halves(words)).alias("halves")), "lines")
+        F.when(F.col("size") >= NEAR_WORDS, _halves(F.col("text"), F.col("size"))).alias("halves")), "lines")
     first = written(keyed.groupBy("a", "b").agg(F.min("place").alias("place"), F.first("halves").alias("halves")), "first_lines")
 
     # lines that share a half with another line, and are therefore worth comparing
@@ -62,7 +56,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.collect_set(F.struct("place.line", "first", "kept")).alias("wanted"))
     texts = docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
     compared = texts.join(near, "doc_id").select("doc_id", "lines", F.inline("wanted")).select(
-        F.struct("doc_id", "line").alias("place"), _words(F.get("lines", F.col("line"))).alias("words"), "first", "kept")
+        F.struct("doc_id", "line").alias("place"), F.split(F.get("lines", F.col("line")), " ").alias("words"), "first", "kept")
 
     # the variants: the whole line, and the line without each word outside the shared half
     size = F.size("words")

@@ -3,7 +3,7 @@
 One model is trained on toxic documents and one on ordinary ones.  Each reads a
 word letter by letter and predicts the next letter from the word so far.  What
 a class has rarely or never seen falls back, by absolute discounting, on
-continuation counts of the whole corpus that both models share, so that rare
+continuation counts of all labelled texts that both models share, so that rare
 words speak for neither side while inflections of a telling word still do.  A
 document is judged by the difference of the two log-likelihoods per word.
 """
@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.storage import written
 from meterflow.llm.words import LETTERS, ended, pieces, word_spans
 
 SLOT_BITS = 22       # memory of a model: two tables of 2^22 numbers
 LONGEST = 24         # a longer word is read as several
 FIT_ROWS = 200_000   # labelled documents used at most
-DISCOUNT = 1.0       # a letter seen once after a word beginning proves nothing about a class
+CLASSES = ("ordinary", "toxic")
 TELLING = 5.0        # log-ratio from which a word counts as evidence
 ROOT = np.uint64(0x9E3779B97F4A7C15)
 PRIME = np.uint64(0xD6E8FEB86659FD93)
@@ -74,16 +75,13 @@ def _letters(data: np.ndarray):
 
 
 def count_letters(docs: DataFrame) -> DataFrame:
-    """Per slot: the slot before it, its last letters, and counts in ordinary and toxic documents.
-
-    ``toxic`` is null for documents without a label, which count for the shared model only.
-    """
+    """Per slot: the slot before it, its last letters, and counts in ordinary and toxic documents."""
     def counted(batches):
         size = 1 << SLOT_BITS
         counts = np.zeros((2, size), np.int32)
         before, tail = np.full(size, -1, np.int32), np.zeros(size, np.uint32)
         for batch in batches:
-            labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
+            labels = batch.column(1).to_numpy(zero_copy_only=False)
             for row, end, data, offsets in pieces(batch.column(0)):
                 starts, order, steps = _letters(data)
                 label = labels[row:end][np.searchsorted(offsets, starts, side="right") - 1][order]
@@ -104,26 +102,37 @@ def count_letters(docs: DataFrame) -> DataFrame:
                                      F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def kneser_ney_ratios(table: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``known`` and ``unknown`` log-ratios from the counts by slot."""
+def kneser_ney_ratios(slots: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``known`` and ``unknown`` log-ratios from the counts by slot.
+
+    With a discount of one, what a class has seen once is worth as much as what
+    it has never seen.  Such slots stay in Spark; only those that change a ratio
+    are collected.
+    """
+    def arrays(df: DataFrame) -> dict[str, np.ndarray]:
+        table = df.toArrow()
+        return {name: table.column(name).to_numpy() for name in table.column_names}
+
     size = 1 << SLOT_BITS
-    slot, before, tail = table["slot"], table["before"], table["tail"]
+    before = arrays(slots.groupBy("before").agg(
+        *[F.sum(c).cast("int").alias(c) for c in CLASSES], *[F.sum((F.col(c) > 0).cast("int")).cast("int").alias(f"{c}_kinds") for c in CLASSES]))
     # the shared model: in how many word beginnings a letter follows the two before it
-    keys, group = np.unique(tail, return_inverse=True)
-    _, context = np.unique(keys >> 8, return_inverse=True)
-    spread = np.bincount(group)
-    shared = (spread / np.bincount(context, spread)[context])[group]
-    logs, unknown = [], []
-    for counts in (table["toxic"], table["ordinary"]):
-        total = np.bincount(before, counts, size)
-        kinds = np.bincount(before, counts > 0, size)
-        left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)  # mass that goes to the shared model
-        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total[before], 1)
-        logs.append(np.log(own + left[before] * shared))
-        unknown.append(np.log(left))
-    known = np.full(size, np.nan, np.float32)
-    known[slot] = logs[0] - logs[1]
-    return known, (unknown[0] - unknown[1]).astype(np.float32)
+    spread = arrays(slots.groupBy("tail").agg(F.count("*").cast("int").alias("n")).orderBy("tail"))
+    _, context = np.unique(spread["tail"] >> 8, return_inverse=True)
+    shared = spread["n"] / np.bincount(context, spread["n"])[context]
+    seen = arrays(slots.where("ordinary > 1 or toxic > 1").select(
+        "slot", "before", "tail", *[F.col(c).cast("int") for c in CLASSES]))
+    known, unknown = np.full(size, np.nan, np.float32), np.zeros(size, np.float32)
+    known[seen["slot"]] = 0
+    total, left = np.zeros(size, np.float32), np.ones(size, np.float32)
+    for name, sign in zip(CLASSES, (-1, 1)):
+        total[before["before"]] = before[name]
+        left[before["before"]] = np.where(before[name] > 0, before[f"{name}_kinds"] / np.maximum(before[name], 1), 1)
+        own = np.maximum(seen[name] - 1, 0) / np.maximum(total[seen["before"]], 1)
+        backoff = left[seen["before"]] * shared[np.searchsorted(spread["tail"], seen["tail"])]
+        known[seen["slot"]] += sign * np.log(own + backoff)
+        unknown += sign * np.log(left)
+    return known, unknown
 
 
 def text_ratios(model: ToxicityModel, column: pa.Array) -> np.ndarray:
@@ -166,7 +175,7 @@ def logistic_weights(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.
 
 
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
-    """Train on the labels that are not held out, at most ``fit_rows`` of them, and on all texts.
+    """Train on the labels that are not held out, at most ``fit_rows`` of them.
 
     Three quarters of those labels train the two models, the rest tell how much
     a ratio means.  Labels that are null or contradict each other are not used.
@@ -178,9 +187,8 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Toxicit
     known = F.broadcast(known.orderBy(F.xxhash64("_labelled")).limit(fit_rows))  # at most fit_rows short rows
     docs = docs.select("doc_id", "text")
     here = F.col("doc_id") == F.col("_labelled")
-    counts = count_letters(docs.join(known.where("not _judge"), here, "left")).toArrow()
-    table = {name: counts.column(name).to_numpy() for name in counts.column_names}
-    model = ToxicityModel(*kneser_ney_ratios(table), np.array([-5.0, 0, 0, 0]))
+    slots = written(count_letters(docs.join(known.where("not _judge"), here)), "toxicity_counts")
+    model = ToxicityModel(*kneser_ney_ratios(slots), np.array([-5.0, 0, 0, 0]))
 
     def judged(batches):
         for batch in batches:
