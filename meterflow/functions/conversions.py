@@ -22,11 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TIME_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
               r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?)?"
-              r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
+              r"(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 _MICROS_PER_DAY = 86_400_000_000
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -48,9 +48,10 @@ def narrow_int(c: Column | str) -> Column:
 
 
 def decimal_text(c: Column | str) -> Column:
-    """Decimal or exponent text to ``double``; null otherwise."""
+    """Decimal or exponent text to ``double``; null otherwise, also beyond the range of a double."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(_DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def time_text(c: Column | str) -> Column:
@@ -71,7 +72,9 @@ def time_text(c: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The calendar date, in UTC, of a timestamp instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_DAY).cast("int"))
+    micros, day = F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY)
+    whole_days = F.call_function("div", micros - F.pmod(micros, day), day)  # in integers, which are exact for far dates
+    return F.date_from_unix_date(whole_days.cast("int"))
 
 
 def utc_midnight(d: Column | str) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from meterflow import session as S
 from meterflow.functions.render import row_json, row_string_json
+from meterflow.operators import audits as A
 from meterflow.operators import chunks as C
 from meterflow.operators import receipts as R
 from meterflow.operators import resolvers as RV
@@ -120,14 +121,11 @@ def rows_to_string_json(spark, data_dir):
 
 
 def append_run(spark, data_dir):
-    """Append each run, in ascending run order, to an accumulated table."""
-    from meterflow.operators.append import append_run as add_run, read_accumulated
-    raw = raw_usage(spark, data_dir)
+    """Append every delivered run to an accumulated table, then read it back."""
+    from meterflow.operators.append import append_runs, read_accumulated
     target = f"{S.new_work_dir(spark, 'append_run')}/usage"
-    runs = [r[0] for r in raw.select("run_id").distinct().orderBy("run_id").collect()]
-    for run_id in runs:
-        add_run(target, raw.where(F.col("run_id") == run_id), run_id)
-    return read_accumulated(spark, target) if runs else normalize(raw, keep=["run_id"])
+    append_runs(target, raw_usage(spark, data_dir))
+    return read_accumulated(spark, target)
 
 
 # ------------------------------------------------------- resolvers, lookups
@@ -152,47 +150,75 @@ def hot_subscriptions(spark, data_dir, share: float = 0.01):
     return RV.hot_subscriptions(usage_fact(spark, data_dir), share)
 
 
-def resolve_subscriptions(spark, data_dir, owner_type: str = "EnrollmentId", owner_id: int = DEFAULT_ENROLLMENT):
+def resolve_subscriptions(spark, data_dir, owner_type: str = "EnrollmentId", id: int = DEFAULT_ENROLLMENT):
     """Subscriptions seen under one enrollment or account."""
-    return resolve(RV.owner_resolver(usage_fact(spark, data_dir), owner_type), owner_type, owner_id)
+    return resolve(RV.owner_resolver(usage_fact(spark, data_dir), owner_type), owner_type, id)
 
 
-def published_snapshot(spark: SparkSession, data_dir: str, purpose: str):
-    """Build and publish one version over every usage record; return it pinned."""
-    S.configure(spark)
-    raw = raw_usage(spark, data_dir)
-    store = SnapshotStore(spark, S.new_work_dir(spark, purpose))
-    top = raw.agg(F.max("run_id")).first()[0] or "0000000000"
-    build_and_publish(store, normalize(raw), top)
-    return store.pin()
+def _lookup_tables(spark, data_dir, store_root: str | None):
+    """Fact and resolvers: of the published snapshot under ``store_root``, else derived from the raw records."""
+    if store_root:
+        snap = SnapshotStore(spark, store_root).pin()
+        return snap.fact, {"EnrollmentId": snap.enrollments, "AccountId": snap.accounts}
+    fact = usage_fact(spark, data_dir)
+    return fact, {owner: RV.owner_resolver(fact, owner) for owner in ("EnrollmentId", "AccountId")}
 
 
-def usage_by_subscription(spark, data_dir, subscription_id: int = DEFAULT_SUBSCRIPTION):
-    """All rows of one subscription, read from a published snapshot's bucketed fact."""
-    snap = published_snapshot(spark, data_dir, "usage_by_subscription")
-    return by_subscription(snap.fact, subscription_id)
+def usage_by_subscription(spark, data_dir, id: int = DEFAULT_SUBSCRIPTION, store_root: str | None = None):
+    """All rows of one subscription."""
+    return by_subscription(_lookup_tables(spark, data_dir, store_root)[0], id)
 
 
-def usage_by_enrollment(spark, data_dir, enrollment_id: int = DEFAULT_ENROLLMENT, strict_owner: bool = False):
-    """All rows of every subscription seen under one enrollment, from one pinned version."""
-    snap = published_snapshot(spark, data_dir, "usage_by_enrollment")
-    return usage_by_owner(snap.fact, snap.enrollments, "EnrollmentId", enrollment_id, strict_owner)
+def usage_by_enrollment(spark, data_dir, id: int = DEFAULT_ENROLLMENT, strict_owner: bool = False,
+                        store_root: str | None = None):
+    """All rows of every subscription seen under one enrollment."""
+    fact, resolvers = _lookup_tables(spark, data_dir, store_root)
+    return usage_by_owner(fact, resolvers["EnrollmentId"], "EnrollmentId", id, strict_owner)
 
 
-def usage_by_enrollment_strict(spark, data_dir, enrollment_id: int = DEFAULT_ENROLLMENT):
+def usage_by_enrollment_strict(spark, data_dir, id: int = DEFAULT_ENROLLMENT):
     """The enrollment lookup restricted to rows recorded under that enrollment."""
-    return usage_by_enrollment(spark, data_dir, enrollment_id, strict_owner=True)
+    return usage_by_enrollment(spark, data_dir, id, strict_owner=True)
 
 
-def usage_by_account(spark, data_dir, account_id: int = DEFAULT_ACCOUNT, strict_owner: bool = False):
-    """All rows of every subscription seen under one account, from one pinned version."""
-    snap = published_snapshot(spark, data_dir, "usage_by_account")
-    return usage_by_owner(snap.fact, snap.accounts, "AccountId", account_id, strict_owner)
+def usage_by_account(spark, data_dir, id: int = DEFAULT_ACCOUNT, strict_owner: bool = False,
+                     store_root: str | None = None):
+    """All rows of every subscription seen under one account."""
+    fact, resolvers = _lookup_tables(spark, data_dir, store_root)
+    return usage_by_owner(fact, resolvers["AccountId"], "AccountId", id, strict_owner)
 
 
-def usage_by_account_strict(spark, data_dir, account_id: int = DEFAULT_ACCOUNT):
+def usage_by_account_strict(spark, data_dir, id: int = DEFAULT_ACCOUNT):
     """The account lookup restricted to rows recorded under that account."""
-    return usage_by_account(spark, data_dir, account_id, strict_owner=True)
+    return usage_by_account(spark, data_dir, id, strict_owner=True)
+
+
+def charges_by_run(spark, data_dir):
+    """Charges of each run per enrollment and billing month."""
+    return A.charges_by_run(normalize(raw_usage(spark, data_dir), keep=["run_id"]))
+
+
+def late_usage_rows(spark, data_dir, min_days: int = 10, max_days: int | None = 60):
+    """Late usage rows per run and subscription."""
+    return A.late_usage_rows(normalize(raw_usage(spark, data_dir), keep=["run_id"]), min_days, max_days)
+
+
+def changed_subscriptions(spark, data_dir):
+    """Subscriptions whose rows differ between the newest run and the one before."""
+    return A.changed_subscriptions(normalize(raw_usage(spark, data_dir), keep=["run_id"]))
+
+
+def repeated_lines(spark, data_dir):
+    """Lines per usage file that repeat the line before, over both senders."""
+    columns = ["file_path", "line_no", "line"]
+    return A.repeated_lines(usage_lines(spark, data_dir).select(columns).union(
+        read_table(spark, data_dir, "resent_lines").select(columns)))
+
+
+def request_latency(spark, data_dir):
+    """Time from each request's poll to its last accepted chunk."""
+    requests = Q.decode_requests(polls(spark, data_dir), keep=["poll_id", "received_at"])
+    return A.request_latency(requests, read_table(spark, data_dir, "archive_receipts"))
 
 
 def filter_reporting_interval(spark, data_dir, start="2020-01-01", unit: str = "Month", duration: int = 1):

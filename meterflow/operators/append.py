@@ -18,9 +18,10 @@ from meterflow.schema import STORED_COLUMNS, TYPED_USAGE_SCHEMA
 ACCUMULATED_SCHEMA = T.StructType([T.StructField("run_id", T.StringType(), True), *TYPED_USAGE_SCHEMA.fields])
 
 
-def append_run(accumulated: str, raw_run: DataFrame, run_id: str) -> None:
-    """Type one run's raw records and add them under ``run_id``."""
-    normalize_usage(raw_run).write.mode("overwrite").parquet(f"{accumulated.rstrip('/')}/run_id={run_id}")
+def append_runs(accumulated: str, raw_runs: DataFrame) -> None:
+    """Type the raw records of one or more runs and add them, each under its ``run_id``, in one job."""
+    typed = normalize_usage(raw_runs, keep=["run_id"])
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(accumulated)
 
 
 def read_accumulated(spark: SparkSession, accumulated: str) -> DataFrame:

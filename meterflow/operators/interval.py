@@ -13,12 +13,25 @@ from meterflow.functions.conversions import date_text, integer_text
 from meterflow.operators.lookup import project_extract
 
 
+UNITS = ("Day", "Week", "Month", "Year")
+
+
 def interval_end(start: Column, unit: Column, duration: Column) -> Column:
-    """End date (exclusive); null for an unknown unit."""
-    return (F.when(unit == "Day", F.date_add(start, duration))
-            .when(unit == "Week", F.date_add(start, duration * 7))
-            .when(unit == "Month", F.add_months(start, duration))
-            .when(unit == "Year", F.add_months(start, duration * 12)))
+    """End date (exclusive); null for an unknown unit.
+
+    An interval that would end after the year 9999 ends with it.
+    """
+    days = F.datediff(F.lit("9999-12-31").cast("date"), start) + 1
+    months = (F.lit(9999) - F.year(start)) * 12 + 13 - F.month(start)
+
+    def steps(most: Column, size: int) -> Column:
+        count = duration.cast("bigint")
+        return F.when(count > most / size, most).otherwise(F.least(count, most) * size).cast("int")
+
+    return (F.when(unit == "Day", F.date_add(start, steps(days, 1)))
+            .when(unit == "Week", F.date_add(start, steps(days, 7)))
+            .when(unit == "Month", F.add_months(start, steps(months, 1)))
+            .when(unit == "Year", F.add_months(start, steps(months, 12))))
 
 
 def in_interval(usage_date: Column, start: Column, end: Column) -> Column:
@@ -34,7 +47,7 @@ def request_interval(messages: DataFrame) -> DataFrame:
     """
     raw_start = F.col("ReportingIntervalStart")
     start = date_text(raw_start)
-    duration = integer_text("ReportingIntervalDuration", "int")
+    duration = integer_text("ReportingIntervalDuration", "bigint")
     unit = F.col("ReportingTimeIntervalType")
     end = interval_end(start, unit, duration)
     ok = raw_start.isNull() | (start.isNotNull() & (duration > 0) & end.isNotNull())
@@ -45,6 +58,8 @@ def request_interval(messages: DataFrame) -> DataFrame:
 
 def filter_reporting_interval(fact: DataFrame, start, unit: str = "Month", duration: int = 1) -> DataFrame:
     """Fact rows whose usage date lies in the interval, in served order."""
+    if unit not in UNITS:
+        raise ValueError(f"unit {unit!r} is not one of {', '.join(UNITS)}")
     if start is None:
         return project_extract(fact)
     s = F.lit(start).cast("date")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +42,16 @@ class PublishedVersionError(RuntimeError):
     """Raised on an attempt to write into a version readers may already use."""
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``; None if the path does not exist.  Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One pinned version: the fact and both resolvers, read from storage."""
@@ -75,10 +86,8 @@ class SnapshotStore:
 
     # -- publication log -------------------------------------------------
     def publications(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(PUBLICATION_SCHEMA).parquet(self.publications_path)
-        except Exception:  # no publication yet
-            return rows_frame(self.spark, [], PUBLICATION_SCHEMA)
+        found = read_if_there(self.spark, self.publications_path, PUBLICATION_SCHEMA)
+        return rows_frame(self.spark, [], PUBLICATION_SCHEMA) if found is None else found
 
     def is_published(self, run_id: str, version: int) -> bool:
         p = self.publications()
@@ -95,9 +104,9 @@ class SnapshotStore:
         row.coalesce(1).write.mode("append").parquet(self.publications_path)
 
     # -- writing ---------------------------------------------------------
-    def write(self, fact: DataFrame, run_id: str, version: int, check_unpublished: bool = True) -> dict[str, str]:
+    def write(self, fact: DataFrame, run_id: str, version: int) -> dict[str, str]:
         """Write fact and resolvers of one unpublished version, replacing earlier tries."""
-        if check_unpublished and self.is_published(run_id, version):
+        if self.is_published(run_id, version):
             raise PublishedVersionError(f"version {version} of run {run_id} is already published")
         base = self.version_path(run_id, version)
         names = {t: self.name(t, run_id, version) for t in TABLES}
@@ -157,13 +166,8 @@ class SnapshotStore:
 
 def build_and_publish(store: SnapshotStore, fact: DataFrame, run_id: str, version: int | None = None) -> Snapshot:
     """Write a new version of ``run_id`` and publish it last."""
-    if version is None:
-        # One past the highest published version is unpublished by construction.
-        v = store.next_version(run_id)
-        store.write(fact, run_id, v, check_unpublished=False)
-    else:
-        v = int(version)
-        store.write(fact, run_id, v)
+    v = store.next_version(run_id) if version is None else int(version)
+    store.write(fact, run_id, v)
     store.publish(run_id, v)
     return store.snapshot(run_id, v)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.handles import map_id
 from meterflow.schema import REQUEST_FIELDS
+from meterflow.sources.usage_text import json_values
 
 _WS = " \t\n\r"
 
@@ -26,7 +27,8 @@ _WS = " \t\n\r"
 def _elements(body: Column) -> Column:
     text = F.btrim(body, F.lit(_WS))
     shaped = text.startswith("[") & text.endswith("]")
-    return F.when(shaped, F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"))
+    return F.when(shaped, F.when(F.size(json_values(text)) == 1, F.try_variant_get(
+        F.get(json_values(text), F.lit(0)), "$", "array<variant>")))
 
 
 def split_polls(polls: DataFrame, body_col: str = "body") -> tuple[DataFrame, DataFrame]:

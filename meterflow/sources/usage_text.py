@@ -38,13 +38,25 @@ _STRING_FIELDS = [n for n, t in RAW_FIELDS if isinstance(t, T.StringType)]
 # A structural (unescaped) key of a string field followed by an object or array.
 _NESTED_IN_STRING = r'(?<!\\)"(' + "|".join(_STRING_FIELDS) + r')"\s*:\s*[\[{]'
 
+# Something other than the structure's next character after a closing brace: in a string, or a second value.
+_AFTER_OBJECT = r"\}\s*[^\s,}\]]"
+
 REASON_NOT_OBJECT = "not_object"
 REASON_BAD_TYPE = "bad_type"
 
 
+def json_values(text: Column) -> Column:
+    """The JSON values a text holds, as an array of variants; null if it is not JSON.
+
+    The parser reads one value and ignores what follows, so the text is read as
+    the inside of an array.  Two values without a comma are no JSON then.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+
+
 def _is_json_object(text: Column) -> Column:
-    v = F.try_parse_json(text)
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    values = json_values(text)
+    return F.coalesce((F.size(values) == 1) & F.schema_of_variant(F.get(values, F.lit(0))).startswith("OBJECT"), F.lit(False))
 
 
 def _string_field_holds_container(text: Column) -> Column:
@@ -72,9 +84,10 @@ def classify_usage_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # Spark renders an object held by a string field as text; catch it here.
     suspicious = F.col("_text").rlike(_NESTED_IN_STRING)
     nested = F.when(suspicious, _string_field_holds_container(F.col("_text"))).otherwise(F.lit(False))
+    single = ~F.col("_text").rlike(_AFTER_OBJECT) | _is_json_object(F.col("_text"))
     reason = (
         F.when(F.col("_text") == "", F.lit("blank"))
-        .when(lenient_ok & ~nested, F.lit(None).cast("string"))
+        .when(lenient_ok & ~nested & single, F.lit(None).cast("string"))
         .when(shaped & _is_json_object(F.col("_text")), F.lit(REASON_BAD_TYPE))
         .otherwise(F.lit(REASON_NOT_OBJECT))
     )

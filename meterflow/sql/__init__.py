@@ -108,6 +108,9 @@ def fact_statement(true_max_time: bool = False, extra_columns: str = "", source:
 _FACT_OPTIONS = {
     "normalize_usage_true_max_time": {"true_max_time": True},
     "append_run": {"extra_columns": ", run_id"},
+    "charges_by_run": {"extra_columns": ", run_id"},
+    "late_usage_rows": {"extra_columns": ", run_id"},
+    "changed_subscriptions": {"extra_columns": ", run_id"},
     "rebuild_cover": {"extra_columns": ", run_id"},
     "refresh_snapshot": {"extra_columns": ", run_id"},
     "refresh_runs_in_order": {"extra_columns": ", run_id"},

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["usage_records", "usage_lines", "run_files", "request_polls", "delivery_receipts",
-          "snapshot_publications"]
+          "snapshot_publications", "resent_lines", "archive_receipts"]
 
 
 def data_root() -> str:
