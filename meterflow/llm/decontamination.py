@@ -38,7 +38,7 @@ def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def plain_text(text: str) -> bytes:
-    data = np.frombuffer(f"{text}\n".encode("utf-8", "surrogatepass"), np.uint8)
+    data = np.frombuffer(f"{text.lower()}\n".encode("utf-8", "surrogatepass"), np.uint8)
     return plain(data, np.array([0]))[0].tobytes().strip()
 
 
@@ -223,7 +223,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT
     different text it comes with.  Items are searched in blocks of fixed size.
     """
     schema = "doc_id long, item_id long, edits int"
-    rows = docs.select(F.col("doc_id").cast("long"), ended())
+    rows = docs.select(F.col("doc_id").cast("long"), ended(F.lower("text")))
     listed = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     count = listed.count()
     blocks = -(-count // BLOCK_ITEMS)

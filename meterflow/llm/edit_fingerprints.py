@@ -4,7 +4,8 @@ A shared random walk reads the characters of a text: at each step it writes the
 current character and then, as the step's random bit for that character says,
 moves on or stays.  Two texts a few edits apart fall back into step after each
 edit, so their embeddings differ in few places (Hamming distance stands for
-edit distance).  A fingerprint samples the embedding at shared places.
+edit distance).  Long texts are walked in blocks; what is added or left out
+shifts all later blocks, each of which takes a while to fall into step.  A fingerprint samples the embedding at shared places.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.components import connected_components
 from meterflow.llm.storage import written
 
-BLOCK = 1024     # characters walked on their own, so that long texts are read in parallel
+BLOCK = 4096     # characters walked on their own, so that long texts are read in parallel
 STEPS = 2 * BLOCK  # a walk moves on every other step
 SAMPLES = 128    # bytes of a fingerprint
-GROUP = 8192     # blocks in memory at a time
+GROUP = 2048     # blocks in memory at a time
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 LETTERS = np.array([b | 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 0 for b in range(256)], np.uint8)
 
 
-def ended(text: str = "text") -> Column:
+def ended(text: Column | str = "text") -> Column:
     """A text with a line end, so that words of neighbouring texts stay apart.  Null counts as empty."""
     return F.concat(F.coalesce(text, F.lit("")), F.lit("\n"))
 
