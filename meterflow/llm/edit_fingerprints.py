@@ -5,7 +5,11 @@ current character and then, as the step's random bit for that character says,
 moves on or stays.  Two texts a few edits apart fall back into step after each
 edit, so their embeddings differ in few places (Hamming distance stands for
 edit distance).  Long texts are walked in blocks; what is added or left out
-shifts all later blocks, each of which takes a while to fall into step.  A fingerprint samples the embedding at shared places.
+shifts all later blocks, each of which takes a while to fall into step.  A
+fingerprint samples the embedding at shared places.
+
+Near copies are found by banding: texts whose fingerprints agree on all samples
+of at least one band are candidates, and the whole fingerprints decide.
 """
 
 from __future__ import annotations
@@ -17,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.components import connected_components
 from meterflow.llm.storage import written
 
 BLOCK = 4096     # characters walked on their own, so that long texts are read in parallel
 STEPS = 2 * BLOCK  # a walk moves on every other step
 SAMPLES = 128    # bytes of a fingerprint
 GROUP = 2048     # blocks in memory at a time
+BAND = 7         # samples of a band: 18 bands find 98 % of the pairs with a likeness of 0.8, all but 1 in 30,000 at 0.9
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +102,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
-SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+SCHEMA = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double, part int, text string, following string")
 
 
@@ -106,9 +112,9 @@ def _compared(ids: list, texts: list[str]) -> dict[str, list]:
     prints, changed = fingerprint_texts(texts), fingerprint_texts(edited)
     return {
         "doc_id": ids[:-1], "n_chars": [len(t) for t in texts[:-1]],
-        "edited_sha256": [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited],
-        "fingerprint": [p.tobytes().hex() for p in prints[:-1]],
-        "edited_fingerprint": [p.tobytes().hex() for p in changed],
+        "edited_sha256": [hashlib.sha256(t.encode("utf-8", "surrogatepass")).digest() for t in edited],
+        "fingerprint": [p.tobytes() for p in prints[:-1]],
+        "edited_fingerprint": [p.tobytes() for p in changed],
         "near_edited": likeness(prints[:-1], changed).tolist(), "near_next": likeness(prints[:-1], prints[1:]).tolist()}
 
 
@@ -124,7 +130,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     the ends of a range are looked at again.
     """
     fields = SCHEMA.split(", ")
-    types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64()}
+    types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64()}
     schema = pa.schema([(f.split()[0], types[f.split()[1]]) for f in fields])
 
     def batch_of(rows: dict[str, list]) -> pa.RecordBatch:
@@ -150,7 +156,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     order = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text")]
     done = written(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compared, SCHEMA), "edits")
-    result = [c for c in done.columns if c not in ("part", "text", "following")]
+    result = [F.lower(F.hex(c)).alias(c) if kind == "binary" else c
+              for c, kind in done.dtypes if c not in ("part", "text", "following")]
     firsts = done.where("text is not null").select("part", "text")
     parts = sorted(r.part for r in firsts.select("part").collect())
     if not parts:
@@ -163,5 +170,49 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             for doc_id, own, text in zip(*[c.to_pylist() for c in batch.columns]):
                 yield batch_of(_compared([doc_id, None], [own, text]))
 
-    last = ends.join(firsts, "part").select("doc_id", "own", "text").mapInArrow(joined, SCHEMA)
+    last = written(ends.join(firsts, "part").select("doc_id", "own", "text").mapInArrow(joined, SCHEMA), "edit_ends")
     return done.where("part is null").select(*result).union(last.select(*result))
+
+
+def alike(pairs: DataFrame, least: float) -> DataFrame:
+    """``a`` and ``b`` of the pairs whose fingerprints ``print_a`` and ``print_b`` are at least so alike."""
+    def checked(batches):
+        for batch in batches:
+            a, b = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SAMPLES) for c in (2, 3)]
+            yield batch.select([0, 1]).filter(pa.array(likeness(a, b) >= least))
+
+    return pairs.select("a", "b", "print_a", "print_b").mapInArrow(checked, "a long, b long")
+
+
+def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """``prints`` with ``component_id``, the smallest ``doc_id`` reachable over fingerprints at least ``least`` alike.
+
+    ``prints`` has a ``doc_id`` and a hexadecimal ``fingerprint`` per document;
+    rows with the same ``doc_id`` count as one document, and rows without one
+    get no component.  Empty texts are copies of each other.
+
+    Each document is first compared with the smallest of every band it shares,
+    which joins copies however many there are.  Only documents that share a
+    band and are still apart are then compared with each other.
+    """
+    own = prints.where("doc_id is not null").select("doc_id", F.unhex("fingerprint").alias("print"))
+    bands = [F.xxhash64(F.lit(at), F.substring("print", at + 1, BAND)) for at in range(0, SAMPLES - BAND + 1, BAND)]
+    keyed = own.select("doc_id", "print", F.explode(F.array(F.xxhash64("print"), *bands)).alias("key"))
+    shared = written(keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                     .where("n > 1").select("key", "first"), "edit_bands")
+    members = written(keyed.join(shared, "key"), "edit_members")
+    near = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"), F.col("print").alias("print_a"))
+    firsts = own.join(shared.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    firsts = firsts.select(F.col("doc_id").alias("b"), F.col("print").alias("print_b"))
+    links = written(alike(near.distinct().join(firsts, "b"), least).distinct(), "edit_links")
+
+    parts = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = members.join(parts, "doc_id", "left").groupBy("key", "print").agg(
+        F.min(F.coalesce("component", "doc_id")).alias("node"))
+    apart = written(placed.join(placed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                                .where("low < high").select("key"), "key", "left_semi"), "edit_apart")
+    pairs = apart.alias("x").join(apart.alias("y"), "key").where("x.node < y.node").select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.print").alias("print_a"), F.col("y.print").alias("print_b"))
+    parts = connected_components(links.union(alike(pairs.distinct(), least))).withColumnRenamed("node", "doc_id")
+    return prints.join(parts, "doc_id", "left").select(
+        *[prints[c] for c in prints.columns], F.coalesce(parts["component"], prints["doc_id"]).alias("component_id"))

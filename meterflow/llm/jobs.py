@@ -36,8 +36,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all texts and of their edited versions, and how alike they are."""
-    return edit_fingerprints.compare_with_edits(documents(spark, data_dir))
+    """Fingerprints of all texts and of their edited versions, how alike they are, and the near copies of each text."""
+    return edit_fingerprints.near_copies(edit_fingerprints.compare_with_edits(documents(spark, data_dir)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

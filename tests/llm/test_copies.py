@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 
 from meterflow.llm.components import connected_components
-from meterflow.llm.edit_fingerprints import compare_with_edits, fingerprint_texts, likeness
+from meterflow.llm.edit_fingerprints import compare_with_edits, fingerprint_texts, likeness, near_copies
 from meterflow.llm.line_dedup import repeated_lines, without_lines
 from meterflow.llm.simhash import crowded_links, fingerprint_text, near_duplicates, plan_search
 
@@ -61,6 +61,23 @@ def test_likeness_falls_with_edits(texts):
     assert alike[0] == 1 and alike[1] > 0.75 > alike[2] > alike[3]
 
 
+def test_near_copies(spark, texts):
+    """Groups match a comparison of everyone with everyone."""
+    long_text = texts[-1]
+    edited = [long_text.replace("e", "", n) for n in range(0, 60, 6)]  # each one further from the first
+    prints = fingerprint_texts([t or "" for t in texts] + edited)
+    near = (prints[:, None] == prints[None]).mean(axis=2) >= 0.8
+    group = np.arange(len(prints))
+    for _ in prints:
+        group = np.where(near, group[None], len(prints)).min(axis=1)
+    rows = [(n, p.tobytes().hex()) for n, p in enumerate(prints)]
+    given = spark.createDataFrame([*rows, rows[3], (None, rows[0][1])], "doc_id long, fingerprint string")
+    got = near_copies(given).collect()
+    assert len(got) == len(rows) + 2
+    assert {r.doc_id: r.component_id for r in got} == {**dict(enumerate(group.tolist())), None: None}
+    assert near_copies(given.limit(0)).count() == 0
+
+
 def test_repeated_lines(spark, no_docs):
     long_line = "one two three four five six"
     rows = [(1, f"{long_line}\n\nshort", 0), (2, f"{long_line}\none two three four five nine", 0), (3, "one two three four five", 0),
