@@ -18,6 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,7 +185,21 @@ def alike(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "print_a", "print_b").mapInArrow(checked, "a long, b long")
 
 
-def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
+def reachable(prints: np.ndarray, least: float) -> np.ndarray:
+    """For each row the first row it is connected to by rows at least ``least`` alike."""
+    first, left = np.arange(len(prints)), np.arange(len(prints))
+    while len(left):
+        start, left = left[0], left[1:]
+        waiting = [start]
+        while waiting and len(left):
+            near = likeness(prints[left], prints[waiting.pop()]) >= least
+            first[left[near]] = start
+            waiting += left[near].tolist()
+            left = left[~near]
+    return first
+
+
+def near_copies(prints: DataFrame, least: float = 0.8, block: int = 2048) -> DataFrame:
     """``prints`` with ``component_id``, the smallest ``doc_id`` reachable over fingerprints at least ``least`` alike.
 
     ``prints`` has a ``doc_id`` and a hexadecimal ``fingerprint`` per document;
@@ -192,8 +207,9 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     get no component.  Empty texts are copies of each other.
 
     Each document is first compared with the smallest of every band it shares,
-    which joins copies however many there are.  Only documents that share a
-    band and are still apart are then compared with each other.
+    which joins copies however many there are.  Where documents that share a
+    band are still apart, its different fingerprints are compared with each
+    other, two blocks of a bounded size at a time.
     """
     own = prints.where("doc_id is not null").select("doc_id", F.unhex("fingerprint").alias("print"))
     bands = [F.xxhash64(F.lit(at), F.substring("print", at + 1, BAND)) for at in range(0, SAMPLES - BAND + 1, BAND)]
@@ -209,10 +225,18 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     parts = connected_components(links).withColumnRenamed("node", "doc_id")
     placed = members.join(parts, "doc_id", "left").groupBy("key", "print").agg(
         F.min(F.coalesce("component", "doc_id")).alias("node"))
-    apart = written(placed.join(placed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                                .where("low < high").select("key"), "key", "left_semi"), "edit_apart")
-    pairs = apart.alias("x").join(apart.alias("y"), "key").where("x.node < y.node").select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.print").alias("print_a"), F.col("y.print").alias("print_b"))
-    parts = connected_components(links.union(alike(pairs.distinct(), least))).withColumnRenamed("node", "doc_id")
+    blocks = placed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
+    blocks = blocks.where("low < high").select("key", F.ceil(F.col("n") / block).alias("blocks"))
+    apart = placed.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("print"), "blocks"))
+    apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    apart = apart.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "print")
+
+    def linked(rows: pa.Table) -> pa.Table:
+        nodes = rows.column("node").to_numpy()
+        found = np.frombuffer(b"".join(rows.column("print").to_pylist()), np.uint8).reshape(-1, SAMPLES)
+        return pa.table({"a": nodes, "b": nodes[reachable(found, least)]}).filter(pc.field("a") != pc.field("b"))
+
+    more = apart.groupBy("key", "low", "high").applyInArrow(linked, "a long, b long")
+    parts = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
     return prints.join(parts, "doc_id", "left").select(
         *[prints[c] for c in prints.columns], F.coalesce(parts["component"], prints["doc_id"]).alias("component_id"))

@@ -72,9 +72,10 @@ def test_near_copies(spark, texts):
         group = np.where(near, group[None], len(prints)).min(axis=1)
     rows = [(n, p.tobytes().hex()) for n, p in enumerate(prints)]
     given = spark.createDataFrame([*rows, rows[3], (None, rows[0][1])], "doc_id long, fingerprint string")
-    got = near_copies(given).collect()
-    assert len(got) == len(rows) + 2
-    assert {r.doc_id: r.component_id for r in got} == {**dict(enumerate(group.tolist())), None: None}
+    for block in (2048, 3):
+        got = near_copies(given, block=block).collect()
+        assert len(got) == len(rows) + 2
+        assert {r.doc_id: r.component_id for r in got} == {**dict(enumerate(group.tolist())), None: None}
     assert near_copies(given.limit(0)).count() == 0
 
 
