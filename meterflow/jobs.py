@@ -238,7 +238,8 @@ def messages(spark, data_dir):
 
 
 def decode_requests(spark, data_dir):
-    """One row per request message, with its six string fields."""
+    """One row per request message, with its six string fields; unparseable bodies go to a reject table."""
+    rejected_polls(spark, data_dir).write.parquet(f"{S.new_work_dir(spark, 'decode_requests')}/rejected")
     return messages(spark, data_dir)
 
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.joins import join_small
 from meterflow.schema import SERVED_COLUMNS, SUBSCRIPTION
 
 DEFAULT_KEY_LIMIT = 1000
@@ -60,7 +59,7 @@ def usage_by_owner(fact: DataFrame, resolver: DataFrame, owner: str, owner_id: i
     if len(keys) <= key_limit:
         rows = fact.where(F.col(SUBSCRIPTION).isin(keys)) if keys else fact.where(F.lit(False))
     else:
-        rows = join_small(fact, subs, SUBSCRIPTION, "left_semi")
+        rows = fact.join(subs, SUBSCRIPTION, "left_semi")
     if strict_owner:
         rows = rows.where(F.col(owner) == F.lit(owner_id).cast("bigint"))
     return project_extract(rows)

@@ -18,24 +18,32 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.conversions import integer_text
 from meterflow.operators.interval import in_interval, request_interval
-from meterflow.operators.joins import join_small
 from meterflow.operators.lookup import project_extract, restrict_to_keys
 from meterflow.operators.resolvers import subscription_row_counts
 from meterflow.schema import IDENTITY_TYPES, SUBSCRIPTION
+from meterflow.session import written_once
 
 MESSAGE_KEY = ("poll_id", "msg_no")
 # Batches asking for at most this many subscriptions read only their buckets.
 BATCH_KEY_LIMIT = 1_000
 REASON_UNKNOWN_TYPE = "unknown_identity_type"
 REASON_INVALID_ID = "invalid_id"
+REASON_INVALID_INTERVAL = "invalid_interval"
 
 
-def validate_requests(messages: DataFrame) -> DataFrame:
-    """Add ``_id`` (typed id) and ``_reason`` (null when the message is valid)."""
+def validate_requests(messages: DataFrame, use_interval: bool = False) -> DataFrame:
+    """Add ``_id`` (typed id) and ``_reason`` (null when the message is valid).
+
+    With ``use_interval`` the reporting interval has to be valid too, and its
+    dates are added as ``_start`` and ``_end``.
+    """
     kind = F.col("RequestIdentityType")
     rid = integer_text("Id", "bigint")
     reason = (F.when(~F.coalesce(kind.isin(*IDENTITY_TYPES), F.lit(False)), F.lit(REASON_UNKNOWN_TYPE))
               .when(rid.isNull(), F.lit(REASON_INVALID_ID)))
+    if use_interval:
+        messages = request_interval(messages)
+        reason = reason.when(~F.coalesce("_interval_ok", F.lit(False)), F.lit(REASON_INVALID_INTERVAL))
     return messages.withColumn("_id", rid).withColumn("_reason", reason)
 
 
@@ -70,14 +78,14 @@ def route_requests(messages: DataFrame, fact: DataFrame, enrollments: DataFrame,
     interval; a message with an invalid interval selects nothing.  When the
     batch asks for at most ``key_limit`` subscriptions, the fact scan reads
     only their buckets.
+
+    The pairs of message and subscription are written once, so the fact is
+    scanned once, and Spark broadcasts them or not by their size in bytes.
     """
-    valid = validate_requests(messages).where(F.col("_reason").isNull())
-    carry: tuple[str, ...] = ()
-    if use_interval:
-        valid = request_interval(valid).where(F.col("_interval_ok"))
-        carry = ("_start", "_end")
-    pairs = request_subscriptions(valid, enrollments, accounts, carry)
-    rows = join_small(restrict_to_keys(fact, pairs, key_limit), pairs, SUBSCRIPTION)
+    valid = validate_requests(messages, use_interval).where(F.col("_reason").isNull())
+    carry = ("_start", "_end") if use_interval else ()
+    pairs = written_once(request_subscriptions(valid, enrollments, accounts, carry), "request-pairs")
+    rows = restrict_to_keys(fact, pairs, key_limit).join(pairs, SUBSCRIPTION)
     if use_interval:
         rows = rows.where(F.col("_start").isNull() | in_interval(F.col("UsageDatedt"), F.col("_start"), F.col("_end")))
     return project_extract(rows, prefix=[*MESSAGE_KEY, "RequestId"])
@@ -91,7 +99,7 @@ def request_row_counts(messages: DataFrame, fact: DataFrame, enrollments: DataFr
     fact scan and a join of small tables.
     """
     valid = validate_requests(messages).where(F.col("_reason").isNull())
-    pairs = request_subscriptions(valid, enrollments, accounts)
+    pairs = written_once(request_subscriptions(valid, enrollments, accounts), "request-pairs")
     counts = subscription_row_counts(restrict_to_keys(fact, pairs, key_limit))
     per_msg = (pairs.join(counts, SUBSCRIPTION).groupBy(*MESSAGE_KEY)
                .agg(F.sum("row_count").alias("row_count")))

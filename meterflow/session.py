@@ -72,6 +72,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/meterflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: "DataFrame", purpose: str) -> "DataFrame":
+    """``df`` written to a fresh work folder and read back, so that it is computed once and Spark knows its size."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def rows_frame(spark: SparkSession, rows: list[tuple], schema) -> "DataFrame":
     """A small DataFrame of literal rows, built JVM side (no Python workers needed).
 

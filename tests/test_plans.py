@@ -27,9 +27,7 @@ def test_routing_scans_fact_once_without_python(spark):
     msgs = decode_requests(read_table(spark, folder, "request_polls"))
     routed = route_requests(msgs, fact, enrollment_resolver(fact), account_resolver(fact))
     plan = _plan(routed)
-    full_scans = [line for line in plan.splitlines()
-                  if "FileScan parquet [AccountId" in line and "AdditionalInfo" in line]
-    assert len(full_scans) == 1
+    assert sum("FileScan" in line and "usage_records" in line for line in plan.splitlines()) == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 

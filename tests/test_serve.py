@@ -111,3 +111,19 @@ def test_statuses_follow_receipts_when_pushing(spark, polls, store, scratch_dir)
     assert got["bad"] == ("FAILURE", "unknown_identity_type")
     one = {r.RequestId for r in chunks.collect()} - many
     assert all(got[rid] == ("SUCCESS", None) for rid in one)
+
+
+def test_requests_limited_to_their_interval(spark, store, scratch_dir):
+    # Made-up requests: one unlimited, one for a month without usage, one with an unknown unit.
+    fields = '"RequestIdentityType":"EnrollmentId","Id":"69999999"'
+    body = (f'[{{"RequestId":"all",{fields}}},'
+            f'{{"RequestId":"none",{fields},"ReportingIntervalStart":"1990-01-01","ReportingTimeIntervalType":"Month",'
+            f'"ReportingIntervalDuration":"1"}},'
+            f'{{"RequestId":"bad",{fields},"ReportingIntervalStart":"2020-01-01","ReportingTimeIntervalType":"Decade",'
+            f'"ReportingIntervalDuration":"1"}}]')
+    poll = spark.createDataFrame([(1, body)], "poll_id long, body string").selectExpr(
+        "poll_id", "timestamp'2020-01-20 00:00:00' AS received_at", "body")
+    out = os.path.join(scratch_dir, "out")
+    got = {r.RequestId: r for r in serve_batch(spark, poll, 0, store, out, use_interval=True).collect()}
+    assert got["all"].status == got["none"].status == "SUCCESS" and got["all"].row_count > 0 == got["none"].row_count
+    assert (got["bad"].status, got["bad"].reason, got["bad"].row_count) == ("FAILURE", "invalid_interval", 0)
