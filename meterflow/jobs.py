@@ -158,6 +158,7 @@ def resolve_subscriptions(spark, data_dir, owner_type: str = "EnrollmentId", id:
 def _lookup_tables(spark, data_dir, store_root: str | None):
     """Fact and resolvers: of the published snapshot under ``store_root``, else derived from the raw records."""
     if store_root:
+        S.configure(spark)
         snap = SnapshotStore(spark, store_root).pin()
         return snap.fact, {"EnrollmentId": snap.enrollments, "AccountId": snap.accounts}
     fact = usage_fact(spark, data_dir)
@@ -310,6 +311,19 @@ def deliver_chunks(spark, data_dir):
     return spark.read.parquet(receipts).drop("sent_at")
 
 
+def resume_delivery(spark, data_dir, batches: int = 16):
+    """Deliver all extracts to storage in two runs, the first stopped half-way; what lies there per message."""
+    from meterflow.plans.outbox import deliver_outbox, delivered, write_outbox
+    work = S.new_work_dir(spark, "resume_delivery")
+    outbox, destination = f"{work}/outbox", f"{work}/destination"
+    write_outbox(export_request_chunks(spark, data_dir), outbox, batches)
+    deliver_outbox(spark, outbox, destination, list(range(batches // 2)))
+    deliver_outbox(spark, outbox, destination, list(range(batches)))
+    return (delivered(spark, destination).groupBy("poll_id", "msg_no", "RequestId", "map_id")
+            .agg(F.count(F.lit(1)).alias("chunks"),
+                 F.sum(F.json_array_length("payload")).cast("bigint").alias("row_count")))
+
+
 # ------------------------------------------------------------------ receipts
 def receipts(spark, data_dir):
     """Delivery receipts logged by the consumer."""
@@ -393,7 +407,7 @@ def scan_snapshot(spark, data_dir):
     S.configure(spark)
     store = SnapshotStore(spark, S.new_work_dir(spark, "scan_snapshot"))
     store.write(usage_fact(spark, data_dir), "all", 1)
-    return store.snapshot("all", 1).fact
+    return store.snapshot("all", 1).fact.select(*STORED_COLUMNS)
 
 
 def _written_counts(store: SnapshotStore, run_id: str, version: int) -> DataFrame:
@@ -508,6 +522,14 @@ def publish_snapshot(spark, data_dir):
     return P.publication_replay(read_table(spark, data_dir, "snapshot_publications"))
 
 
+def expire_snapshots(spark, data_dir, pinned: tuple[str, ...] = ()):
+    """The state of every published version: live, previous, pinned or expired.
+
+    ``SnapshotStore.expire`` also removes the data of expired versions that it wrote.
+    """
+    return P.version_states(read_table(spark, data_dir, "snapshot_publications"), pinned)
+
+
 # ------------------------------------------------------------ refresh, serve
 def refresh_snapshot(spark, data_dir):
     """Refresh from the newest run and return the published fact, read from storage."""
@@ -517,7 +539,7 @@ def refresh_snapshot(spark, data_dir):
     newest = raw.agg(F.max("run_id")).first()[0]
     store = SnapshotStore(spark, S.new_work_dir(spark, "refresh_snapshot"))
     refresh_run(store, raw.where(F.col("run_id") == newest), newest)
-    return store.pin().fact
+    return store.pin().fact.select(*STORED_COLUMNS)
 
 
 def refresh_runs_in_order(spark, data_dir):
@@ -531,7 +553,7 @@ def refresh_runs_in_order(spark, data_dir):
     return refresh_report(snapshots)
 
 
-def serve_request_batch(spark, data_dir):
+def serve_request_batch(spark, data_dir, use_interval: bool = False):
     """Serve all polls as one batch against a snapshot of every usage record."""
     from meterflow.plans.serve import STATUS_COLUMNS, serve_batch
     S.configure(spark)
@@ -540,4 +562,10 @@ def serve_request_batch(spark, data_dir):
     raw = raw_usage(spark, data_dir)
     top = raw.agg(F.max("run_id")).first()[0] or "0000000000"
     build_and_publish(store, normalize(raw), top)
-    return serve_batch(spark, polls(spark, data_dir), 0, store, f"{work}/out").select(*STATUS_COLUMNS)
+    return serve_batch(spark, polls(spark, data_dir), 0, store, f"{work}/out",
+                       use_interval=use_interval).select(*STATUS_COLUMNS)
+
+
+def serve_reporting_intervals(spark, data_dir):
+    """Serve all polls, each request limited to its own reporting interval."""
+    return serve_request_batch(spark, data_dir, use_interval=True)

@@ -5,20 +5,20 @@ under that owner, including rows the subscription recorded under other owners
 or with a null owner; rows with a null ``SubscriptionId`` are never returned.
 ``strict_owner`` additionally requires the row's own owner column to match.
 
-When an owner resolves to few subscriptions (``key_limit``), their ids are
-fetched (a bounded collect) and applied as an ``IN`` filter, which prunes
-buckets of a subscription-bucketed fact and Parquet row groups.  Beyond that
-the lookup is a left-semi join against the resolved keys.
+A stored fact lies in partitions by a hash of its subscription, in a column
+whose name tells their number (``subscription_part_of_158``).  Lookups and
+joins on such a fact also compare that column, so Spark reads only the
+partitions that hold wanted subscriptions, however many are wanted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.schema import SERVED_COLUMNS, SUBSCRIPTION
 
-DEFAULT_KEY_LIMIT = 1000
+PART_PREFIX = "subscription_part_of_"
 
 
 def project_extract(df: DataFrame, prefix: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -26,8 +26,23 @@ def project_extract(df: DataFrame, prefix: list[str] | tuple[str, ...] = ()) ->
     return df.select(*[F.col(c) for c in prefix], *[F.col(c) for c in SERVED_COLUMNS])
 
 
+def subscription_part(subscription: Column, parts: int) -> Column:
+    """The partition, out of ``parts``, that stores a subscription's rows."""
+    return F.pmod(F.hash(subscription), F.lit(parts))
+
+
+def part_column(fact: DataFrame) -> str | None:
+    """The column that a stored fact is partitioned by; None for any other fact."""
+    return next((c for c in fact.columns if c.startswith(PART_PREFIX)), None)
+
+
 def usage_by_subscription(fact: DataFrame, subscription_id: int) -> DataFrame:
-    return project_extract(fact.where(F.col(SUBSCRIPTION) == F.lit(subscription_id).cast("bigint")))
+    wanted = F.lit(subscription_id).cast("bigint")
+    rows = fact.where(F.col(SUBSCRIPTION) == wanted)
+    part = part_column(fact)
+    if part:
+        rows = rows.where(F.col(part) == subscription_part(wanted, int(part.removeprefix(PART_PREFIX))))
+    return project_extract(rows)
 
 
 def resolve_subscriptions(resolver: DataFrame, owner: str, owner_id: int) -> DataFrame:
@@ -36,30 +51,25 @@ def resolve_subscriptions(resolver: DataFrame, owner: str, owner_id: int) -> Dat
             .select(SUBSCRIPTION).distinct())
 
 
-def restrict_to_keys(fact: DataFrame, keys: DataFrame, key_limit: int = DEFAULT_KEY_LIMIT) -> DataFrame:
-    """Narrow the fact to the subscriptions in ``keys`` when they are few.
+def join_subscriptions(rows: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` of a fact with ``wanted`` on their subscription.
 
-    Up to ``key_limit`` distinct ids are fetched (a bounded collect) and
-    applied as an ``IN`` filter, so the scan reads only the matching buckets'
-    files and skips row groups.  Beyond that the fact is returned unchanged and
-    the caller's join does the selecting.
+    For a stored fact the join compares the partition column too.  Spark prunes
+    partitions at run time when the other side of a join is filtered; the
+    condition on ``wanted``, true for every subscription, is that filter.
     """
-    found = [r[0] for r in keys.select(SUBSCRIPTION).where(F.col(SUBSCRIPTION).isNotNull())
-             .distinct().limit(key_limit + 1).collect()]
-    if len(found) > key_limit:
-        return fact
-    return fact.where(F.col(SUBSCRIPTION).isin(found)) if found else fact.where(F.lit(False))
+    part = part_column(rows)
+    if part is None:
+        return rows.join(wanted, SUBSCRIPTION, how)
+    parts = int(part.removeprefix(PART_PREFIX))
+    keyed = wanted.withColumn(part, subscription_part(F.col(SUBSCRIPTION), parts)).where(F.col(part) < parts)
+    return rows.join(keyed, [part, SUBSCRIPTION], how)
 
 
 def usage_by_owner(fact: DataFrame, resolver: DataFrame, owner: str, owner_id: int,
-                   strict_owner: bool = False, key_limit: int = DEFAULT_KEY_LIMIT) -> DataFrame:
+                   strict_owner: bool = False) -> DataFrame:
     """All usage of the subscriptions seen under one enrollment or account."""
-    subs = resolve_subscriptions(resolver, owner, owner_id)
-    keys = [r[0] for r in subs.limit(key_limit + 1).collect()]
-    if len(keys) <= key_limit:
-        rows = fact.where(F.col(SUBSCRIPTION).isin(keys)) if keys else fact.where(F.lit(False))
-    else:
-        rows = fact.join(subs, SUBSCRIPTION, "left_semi")
+    rows = join_subscriptions(fact, resolve_subscriptions(resolver, owner, owner_id), "left_semi")
     if strict_owner:
         rows = rows.where(F.col(owner) == F.lit(owner_id).cast("bigint"))
     return project_extract(rows)

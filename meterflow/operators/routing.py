@@ -18,14 +18,11 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.conversions import integer_text
 from meterflow.operators.interval import in_interval, request_interval
-from meterflow.operators.lookup import project_extract, restrict_to_keys
-from meterflow.operators.resolvers import subscription_row_counts
+from meterflow.operators.lookup import join_subscriptions, part_column, project_extract
 from meterflow.schema import IDENTITY_TYPES, SUBSCRIPTION
 from meterflow.session import written_once
 
 MESSAGE_KEY = ("poll_id", "msg_no")
-# Batches asking for at most this many subscriptions read only their buckets.
-BATCH_KEY_LIMIT = 1_000
 REASON_UNKNOWN_TYPE = "unknown_identity_type"
 REASON_INVALID_ID = "invalid_id"
 REASON_INVALID_INTERVAL = "invalid_interval"
@@ -71,28 +68,27 @@ def request_subscriptions(valid: DataFrame, enrollments: DataFrame, accounts: Da
 
 
 def route_requests(messages: DataFrame, fact: DataFrame, enrollments: DataFrame, accounts: DataFrame,
-                   use_interval: bool = False, key_limit: int = BATCH_KEY_LIMIT) -> DataFrame:
+                   use_interval: bool = False) -> DataFrame:
     """One row per (valid message, selected fact row), in served order.
 
     With ``use_interval`` each message is also limited to its own reporting
-    interval; a message with an invalid interval selects nothing.  When the
-    batch asks for at most ``key_limit`` subscriptions, the fact scan reads
-    only their buckets.
+    interval; a message with an invalid interval selects nothing.
 
     The pairs of message and subscription are written once, so the fact is
-    scanned once, and Spark broadcasts them or not by their size in bytes.
+    scanned once, and Spark broadcasts them or not by their size in bytes.  Of
+    a stored fact only the partitions with wanted subscriptions are read.
     """
     valid = validate_requests(messages, use_interval).where(F.col("_reason").isNull())
     carry = ("_start", "_end") if use_interval else ()
     pairs = written_once(request_subscriptions(valid, enrollments, accounts, carry), "request-pairs")
-    rows = restrict_to_keys(fact, pairs, key_limit).join(pairs, SUBSCRIPTION)
+    rows = join_subscriptions(fact, pairs)
     if use_interval:
         rows = rows.where(F.col("_start").isNull() | in_interval(F.col("UsageDatedt"), F.col("_start"), F.col("_end")))
     return project_extract(rows, prefix=[*MESSAGE_KEY, "RequestId"])
 
 
 def request_row_counts(messages: DataFrame, fact: DataFrame, enrollments: DataFrame,
-                       accounts: DataFrame, key_limit: int = BATCH_KEY_LIMIT) -> DataFrame:
+                       accounts: DataFrame) -> DataFrame:
     """Rows each valid message would receive (0 allowed), without moving rows.
 
     Per-subscription counts are aggregated map side first, so the cost is one
@@ -100,8 +96,9 @@ def request_row_counts(messages: DataFrame, fact: DataFrame, enrollments: DataFr
     """
     valid = validate_requests(messages).where(F.col("_reason").isNull())
     pairs = written_once(request_subscriptions(valid, enrollments, accounts), "request-pairs")
-    counts = subscription_row_counts(restrict_to_keys(fact, pairs, key_limit))
-    per_msg = (pairs.join(counts, SUBSCRIPTION).groupBy(*MESSAGE_KEY)
+    part = part_column(fact)
+    counts = fact.groupBy(*[part] * bool(part), SUBSCRIPTION).agg(F.count(F.lit(1)).alias("row_count"))
+    per_msg = (join_subscriptions(counts, pairs).groupBy(*MESSAGE_KEY)
                .agg(F.sum("row_count").alias("row_count")))
     return (valid.select(*MESSAGE_KEY, "RequestId").join(per_msg, list(MESSAGE_KEY), "left")
             .select(*MESSAGE_KEY, "RequestId", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))

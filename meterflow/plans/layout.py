@@ -1,8 +1,11 @@
-"""Physical layouts of the fact: clustered Parquet and bucketed covering copies.
+"""Physical layouts of the fact: clustered, partitioned and bucketed Parquet.
 
 * Clustered layout: ``repartition(n, SubscriptionId)`` puts every row of a
   subscription in one of ``n`` partitions, sorted inside each partition by
   latest ingest time (nulls first), one file per partition.
+* Partitioned layout: one folder per hash of the subscription, sorted by
+  subscription, which is how snapshots store the fact.  Spark skips the folders
+  a lookup or join does not need.
 * Covering copy: a table bucketed on a lookup key and sorted by it, holding
   every column a lookup needs, so an equality or ``IN`` lookup reads only the
   matching buckets.  The shuffle feeding it uses Spark's ``rebalance`` hint,
@@ -17,6 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.lookup import PART_PREFIX, subscription_part
 from meterflow.schema import INGEST_TIME, SUBSCRIPTION
 
 
@@ -33,6 +37,14 @@ def write_clustered(fact: DataFrame, path: str, n: int = 158) -> None:
     sort_by_ingest_time(cluster_by_subscription(fact, n)).write.mode("overwrite").parquet(path)
 
 
+def write_partitioned(fact: DataFrame, path: str, parts: int = 158) -> None:
+    """Write the fact in ``parts`` folders by subscription; a hot subscription's folder gets several files."""
+    part = f"{PART_PREFIX}{parts}"
+    (fact.withColumn(part, subscription_part(F.col(SUBSCRIPTION), parts)).hint("rebalance", part)
+     .sortWithinPartitions(part, SUBSCRIPTION, INGEST_TIME)
+     .write.mode("overwrite").partitionBy(part).parquet(path))
+
+
 def read_with_position(spark: SparkSession, path: str) -> DataFrame:
     """A written layout with each row's file (``_file``) and position in it (``_row``)."""
     return spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_file"),

@@ -40,3 +40,19 @@ def publication_replay(log: DataFrame) -> DataFrame:
             .select("run_id", "version", "published_at",
                     F.col("_live.run_id").alias("live_run_id"), F.col("_live.version").alias("live_version"),
                     (F.col("_prev").isNull() | (F.col("_live") != F.col("_prev"))).alias("displaced")))
+
+
+def version_states(log: DataFrame, pinned: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Which stored versions are still needed: ``run_id``, ``version``, ``path`` and ``state`` of each publication.
+
+    ``live`` is the version readers use, ``previous`` the one they saw just
+    before it was published, ``pinned`` one whose path an unfinished batch
+    still reads; all others are ``expired``.
+    """
+    pubs = unique_publications(log)
+    version, order = F.struct("run_id", "version"), F.struct("published_at", "run_id", "version")
+    live = pubs.select(F.max_by(order, version)).scalar()
+    previous = pubs.where(order < live).select(F.max(version)).scalar()
+    return pubs.select("run_id", "version", "path",
+                       F.when(order == live, "live").when(version == previous, "previous")
+                       .when(F.col("path").isin(*pinned), "pinned").otherwise("expired").alias("state"))

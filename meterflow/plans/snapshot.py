@@ -2,7 +2,7 @@
 
 Layout under a store root::
 
-    <root>/runs/<run_id>/v<version>/fact                 bucketed on SubscriptionId
+    <root>/runs/<run_id>/v<version>/fact                 partitioned by a hash of SubscriptionId
     <root>/runs/<run_id>/v<version>/enrollment_resolver  bucketed on EnrollmentId
     <root>/runs/<run_id>/v<version>/account_resolver     bucketed on AccountId
     <root>/publications                                  append-only log
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.operators.resolvers import account_resolver, enrollment_resolver
-from meterflow.plans.layout import cover_usage, register_cover, table_name, write_cover
-from meterflow.plans.publication import live_snapshot
+from meterflow.plans.layout import register_cover, table_name, write_cover, write_partitioned
+from meterflow.plans.publication import live_snapshot, version_states
 from meterflow.session import rows_frame
 from meterflow.schema import SUBSCRIPTION, TYPED_USAGE_SCHEMA
 
 TABLES = ("fact", "enrollment_resolver", "account_resolver")
-_KEYS = {"fact": SUBSCRIPTION, "enrollment_resolver": "EnrollmentId", "account_resolver": "AccountId"}
+_KEYS = {"enrollment_resolver": "EnrollmentId", "account_resolver": "AccountId"}
 PUBLICATION_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
@@ -64,11 +64,12 @@ class Snapshot:
 
 
 class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 158, resolver_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, parts: int = 158, resolver_buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.parts = parts
         self.resolver_buckets = resolver_buckets
+        self._made: set[str] = set()
 
     # -- paths and names -------------------------------------------------
     def version_path(self, run_id: str, version: int) -> str:
@@ -81,9 +82,6 @@ class SnapshotStore:
     def name(self, table: str, run_id: str, version: int) -> str:
         return table_name(self.root, table, f"{run_id}_v{int(version)}")
 
-    def _buckets(self, table: str) -> int:
-        return self.buckets if table == "fact" else self.resolver_buckets
-
     # -- publication log -------------------------------------------------
     def publications(self) -> DataFrame:
         found = read_if_there(self.spark, self.publications_path, PUBLICATION_SCHEMA)
@@ -109,24 +107,55 @@ class SnapshotStore:
         if self.is_published(run_id, version):
             raise PublishedVersionError(f"version {version} of run {run_id} is already published")
         base = self.version_path(run_id, version)
+        files, folder = self._files(base)
+        if not files.exists(folder):
+            self._made.add(base)
         names = {t: self.name(t, run_id, version) for t in TABLES}
-        cover_usage(fact, names["fact"], f"{base}/fact", self.buckets)
-        # Resolvers come from the written files read as plain Parquet: two
-        # columns, split by file, partially aggregated.  A bucketed read would
-        # aggregate a hot subscription's whole bucket in one task.
-        stored = self.spark.read.parquet(f"{base}/fact")
+        write_partitioned(fact, f"{base}/fact", self.parts)
+        self._name_fact(run_id, version)
+        # Resolvers come from the written files: two columns, partially aggregated.
+        stored = self.spark.table(names["fact"])
         for t, derive in (("enrollment_resolver", enrollment_resolver), ("account_resolver", account_resolver)):
             write_cover(derive(stored), names[t], f"{base}/{t}", _KEYS[t], self.resolver_buckets)
         return names
 
+    def _files(self, path: str):
+        """The file system of a path, and the path as that file system takes it."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def expire(self, pinned: list[str] | tuple[str, ...] = ()) -> DataFrame:
+        """The state of every published version; removes the data of expired ones that this object wrote.
+
+        ``pinned`` holds the paths that unfinished batches still read.  Versions
+        written by earlier processes are never removed, only listed.  The
+        publication log is not changed.
+        """
+        states = version_states(self.publications(), pinned)
+        # The log has one row per refresh.
+        for path in {r["path"] for r in states.where("state = 'expired'").collect()} & self._made:
+            files, folder = self._files(path)
+            files.delete(folder, True)
+            self._made.discard(path)
+        return states
+
     # -- reading ---------------------------------------------------------
+    def _name_fact(self, run_id: str, version: int) -> None:
+        """Make a version's fact readable by name, with the files it has now."""
+        path = f"{self.version_path(run_id, version)}/fact"
+        fact = self.spark.read.schema(TYPED_USAGE_SCHEMA).parquet(path)
+        fact.createOrReplaceTempView(self.name("fact", run_id, version))
+
     def table(self, table: str, run_id: str, version: int) -> DataFrame:
         name = self.name(table, run_id, version)
         if not self.spark.catalog.tableExists(name):
-            schema = TYPED_USAGE_SCHEMA if table == "fact" else T.StructType(
-                [T.StructField(_KEYS[table], T.LongType()), T.StructField(SUBSCRIPTION, T.LongType())])
-            register_cover(self.spark, name, f"{self.version_path(run_id, version)}/{table}",
-                           _KEYS[table], self._buckets(table), schema.toDDL())
+            if table == "fact":
+                self._name_fact(run_id, version)
+            else:
+                schema = T.StructType([T.StructField(_KEYS[table], T.LongType()),
+                                       T.StructField(SUBSCRIPTION, T.LongType())])
+                register_cover(self.spark, name, f"{self.version_path(run_id, version)}/{table}",
+                               _KEYS[table], self.resolver_buckets, schema.toDDL())
         return self.spark.table(name)
 
     def snapshot(self, run_id: str, version: int) -> Snapshot:

@@ -16,12 +16,14 @@ from pyspark.sql import SparkSession
 # Settings the service relies on.  Lookups keep Spark's automatic choice of
 # bucketed scans: a plain key filter then reads only the matching bucket's
 # files but splits them over many tasks, so a hot subscription's bucket is not
-# read by a single task.
+# read by a single task.  Partitions of the fact are pruned at run time also
+# where the wanted subscriptions are too many to broadcast.
 SERVICE_CONF = {
     "spark.sql.sources.bucketing.enabled": "true",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
 }
 
 

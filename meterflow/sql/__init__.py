@@ -126,7 +126,8 @@ def _relation(name: str) -> str:
 
 # Shared relations a statement may read, in dependency order, and their files.
 _RELATIONS = [("accepted", "scan_usage_json"), ("fact", None), ("messages", "decode_requests"),
-              ("row_counts", "request_row_counts"), ("statuses", "request_status")]
+              ("row_counts", "request_row_counts"), ("interval_rows", "route_requests_in_interval"),
+              ("statuses", "request_status")]
 
 
 def statement(name: str) -> str:

@@ -46,7 +46,7 @@ def test_refresh_from_landing_files(spark, scratch_dir):
     listing = list_landing(spark, scratch_dir)
     paths = run_files(listing, "2020010100")
     assert len(paths) == 2
-    store = SnapshotStore(spark, f"{scratch_dir}/store", buckets=4, resolver_buckets=2)
+    store = SnapshotStore(spark, f"{scratch_dir}/store", parts=4, resolver_buckets=2)
     snap = refresh_run_from_files(store, paths, "2020010100", f"{scratch_dir}/quarantine")
     assert store.live() == ("2020010100", 1)
     assert snap.fact.count() == 1 and snap.fact.first().SubscriptionId == 7
@@ -65,7 +65,7 @@ def test_refresh_stream_from_landing_files(spark, scratch_dir):
     from meterflow.streaming.refresh import files_loader, refreshed_runs_report, start_refresh_stream
 
     _land(scratch_dir)
-    store = SnapshotStore(spark, f"{scratch_dir}/store", buckets=4, resolver_buckets=2)
+    store = SnapshotStore(spark, f"{scratch_dir}/store", parts=4, resolver_buckets=2)
     ready = f"{scratch_dir}/ready"
     rows_frame(spark, [("2020010100",)], T.StructType([T.StructField("run_id", T.StringType())])) \
         .write.parquet(ready)

@@ -25,16 +25,15 @@ def _names(df):
     return sorted(r.InstanceName for r in df.collect())
 
 
-@pytest.mark.parametrize("key_limit", [1000, 0])
-def test_owner_lookups(fact, key_limit):
+def test_owner_lookups(fact):
     enr, acc = enrollment_resolver(fact), account_resolver(fact)
     assert enr.count() == 6 and acc.count() == 6
-    assert _names(usage_by_owner(fact, enr, "EnrollmentId", 1, key_limit=key_limit)) == list("abcdg")
-    assert _names(usage_by_owner(fact, enr, "EnrollmentId", 2, key_limit=key_limit)) == list("abce")
-    assert _names(usage_by_owner(fact, acc, "AccountId", 10, key_limit=key_limit)) == list("abc")
-    assert _names(usage_by_owner(fact, acc, "AccountId", 11, key_limit=key_limit)) == list("dg")
-    assert _names(usage_by_owner(fact, enr, "EnrollmentId", 9, key_limit=key_limit)) == []
-    assert _names(usage_by_owner(fact, enr, "EnrollmentId", 1, strict_owner=True, key_limit=key_limit)) == list("abd")
+    assert _names(usage_by_owner(fact, enr, "EnrollmentId", 1)) == list("abcdg")
+    assert _names(usage_by_owner(fact, enr, "EnrollmentId", 2)) == list("abce")
+    assert _names(usage_by_owner(fact, acc, "AccountId", 10)) == list("abc")
+    assert _names(usage_by_owner(fact, acc, "AccountId", 11)) == list("dg")
+    assert _names(usage_by_owner(fact, enr, "EnrollmentId", 9)) == []
+    assert _names(usage_by_owner(fact, enr, "EnrollmentId", 1, strict_owner=True)) == list("abd")
     assert _names(usage_by_subscription(fact, 102)) == ["e"]
 
 

@@ -49,16 +49,16 @@ def _model(rows, reqs):
 
 
 @settings(max_examples=15, deadline=None)
-@given(fact_rows, requests, st.integers(1, 5), st.sampled_from([0, 1_000]))
-def test_routing_matches_model(spark, rows, reqs, parts, key_limit):
+@given(fact_rows, requests, st.integers(1, 5))
+def test_routing_matches_model(spark, rows, reqs, parts):
     fact = _fact(spark, rows, parts)
     msgs = _messages(spark, reqs)
     enr, acc = enrollment_resolver(fact), account_resolver(fact)
-    routed = route_requests(msgs, fact, enr, acc, key_limit=key_limit)
+    routed = route_requests(msgs, fact, enr, acc)
     got = Counter((r.msg_no, r.BillableItemId) for r in routed.collect())
     assert got == _model(rows, reqs)
     counts = {r.msg_no: r.row_count for r in
-              request_row_counts(msgs, fact, enr, acc, key_limit=key_limit).collect()}
+              request_row_counts(msgs, fact, enr, acc).collect()}
     model = Counter(m for (m, _), n in _model(rows, reqs).items() for _ in range(n))
     assert {m: c for m, c in counts.items() if c} == dict(model)
 

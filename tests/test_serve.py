@@ -32,7 +32,7 @@ def polls(spark):
 @pytest.fixture()
 def store(spark, scratch_dir):
     raw = read_table(spark, data_dir("sf0.001"), "usage_records")
-    s = SnapshotStore(spark, os.path.join(scratch_dir, "store"), buckets=8, resolver_buckets=4)
+    s = SnapshotStore(spark, os.path.join(scratch_dir, "store"), parts=8, resolver_buckets=4)
     first = raw.agg(F.min("run_id")).first()[0]
     build_and_publish(s, normalize_usage(raw.where(F.col("run_id") == first)), first)
     return s

@@ -5,12 +5,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.operators.lookup import usage_by_subscription
 from meterflow.operators.normalize import normalize_usage
+from meterflow.operators.routing import route_requests
 from meterflow.plans import layout as L
 from meterflow.plans.publication import live_snapshot, publication_replay
 from meterflow.plans.snapshot import PublishedVersionError, SnapshotStore, build_and_publish
+from meterflow.session import configure
 from meterflow.sources.tables import read_table
-from tests.compare import data_dir
+from tests.compare import data_dir, rows_of_spark
 
 
 @pytest.fixture()
@@ -19,7 +22,7 @@ def raw(spark):
 
 
 def test_unpublished_version_is_invisible(spark, raw, scratch_dir):
-    store = SnapshotStore(spark, scratch_dir, buckets=8, resolver_buckets=4)
+    store = SnapshotStore(spark, scratch_dir, parts=8, resolver_buckets=4)
     runs = sorted(r[0] for r in raw.select("run_id").distinct().collect())
     first, last = runs[0], runs[-1]
     build_and_publish(store, normalize_usage(raw.where(F.col("run_id") == first)), first)
@@ -62,22 +65,22 @@ def _scan_rows(df) -> int:
     return sum(n.metrics().apply("numOutputRows").value() for n in walk(plan) if "Scan" in n.nodeName())
 
 
-def test_lookup_reads_one_bucket(spark, raw, scratch_dir):
-    store = SnapshotStore(spark, scratch_dir, buckets=8, resolver_buckets=4)
+def test_lookup_reads_one_partition(spark, raw, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir, parts=8, resolver_buckets=4)
     snap = build_and_publish(store, normalize_usage(raw), "r")
-    wanted = snap.fact.where(F.col("SubscriptionId") == 2000000000)
-    bucket_rows = (snap.fact.select(F.pmod(F.hash("SubscriptionId"), F.lit(8)).alias("b"))
+    wanted = usage_by_subscription(snap.fact, 2000000000)
+    part_rows = (snap.fact.select(F.pmod(F.hash("SubscriptionId"), F.lit(8)).alias("b"))
                    .where(F.col("b") == F.pmod(F.hash(F.lit(2000000000).cast("bigint")), F.lit(8))).count())
     spark.conf.set("spark.sql.parquet.filterPushdown", "false")
     try:
         read = _scan_rows(wanted)
     finally:
         spark.conf.set("spark.sql.parquet.filterPushdown", "true")
-    assert 0 < read == bucket_rows < snap.fact.count()
+    assert 0 < read == part_rows < snap.fact.count()
 
 
 def test_views_visible_from_other_sessions(spark, raw, scratch_dir):
-    store = SnapshotStore(spark, scratch_dir, buckets=4, resolver_buckets=2)
+    store = SnapshotStore(spark, scratch_dir, parts=4, resolver_buckets=2)
     build_and_publish(store, normalize_usage(raw), "r")
     views = store.register_views("r", 1)
     assert spark.newSession().table(f"global_temp.{views['fact']}").count() == raw.count()
@@ -107,3 +110,53 @@ def test_layout_checks_detect_disorder(spark, raw, scratch_dir):
     messy = L.ingest_order_violations(L.read_with_position(spark, bad))
     assert messy.agg(F.sum("out_of_order")).first()[0] > 0
     assert L.partitions_per_subscription(L.read_with_position(spark, bad)).where("partitions > 1").count() > 0
+
+
+def _few_and_many(spark, raw):
+    """Made-up requests: for 3 subscriptions, and for 5,000 of which most are unknown."""
+    known = [r[0] for r in normalize_usage(raw).select("SubscriptionId").dropna().distinct().orderBy("SubscriptionId")
+             .limit(3).collect()]
+    return known, known + list(range(1, 4998))
+
+
+def test_batches_read_the_partitions_they_need(spark, raw, scratch_dir):
+    configure(spark)
+    fact = normalize_usage(raw)
+    snap = build_and_publish(SnapshotStore(spark, scratch_dir, parts=32, resolver_buckets=2), fact, "r")
+    few, many = _few_and_many(spark, raw)
+    answers = []
+    for ids in (few, many):
+        asked = spark.createDataFrame([(1, i, f"q{i}", "SubscriptionId", str(s)) for i, s in enumerate(ids)],
+                                      "poll_id long, msg_no int, RequestId string, RequestIdentityType string, Id string")
+        stored = route_requests(asked, snap.fact, snap.enrollments, snap.accounts)
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert "dynamicpruning" in plan.lower()
+        assert sum("FileScan" in line and "subscription_part_of_32" in line for line in plan.splitlines()) == 1
+        plain = route_requests(asked, fact, snap.enrollments, snap.accounts)
+        assert rows_of_spark(stored) == rows_of_spark(plain)
+        answers.append(stored.count())
+    assert answers[0] == answers[1] > 0
+
+
+def test_cache_keeps_the_live_version(spark, raw, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir, parts=4, resolver_buckets=2)
+    for run in ("a", "b"):
+        build_and_publish(store, normalize_usage(raw), run)
+    store.cache(("a", 1))
+    store.cache(("b", 1), retire=("a", 1))
+    for table in ("fact", "enrollment_resolver", "account_resolver"):
+        assert spark.catalog.isCached(store.name(table, "b", 1)) and not spark.catalog.isCached(store.name(table, "a", 1))
+    spark.catalog.clearCache()
+
+
+def test_expired_versions_are_removed_by_their_writer(spark, raw, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir, parts=2, resolver_buckets=2)
+    fact = normalize_usage(raw).limit(20)
+    for run in ("a", "b", "c", "d"):
+        build_and_publish(store, fact, run)
+    pinned = store.version_path("a", 1)
+    other = SnapshotStore(spark, scratch_dir, parts=2, resolver_buckets=2)
+    for s, left in ((other, "abcd"), (store, "acd"), (store, "acd")):
+        states = {r.run_id: r.state for r in s.expire([pinned]).collect()}
+        assert states == {"a": "pinned", "b": "expired", "c": "previous", "d": "live"}
+        assert [r for r in "abcd" if os.path.exists(store.version_path(r, 1))] == list(left)
