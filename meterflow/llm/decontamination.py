@@ -1,10 +1,9 @@
 """Benchmark decontamination: documents that hold a benchmark item, edits included.
 
-A random walk reads an item letter by letter and sometimes stays where it is,
-which turns edits into few changed steps.  The same walk from a word of a
-document gives mostly the same letters if a window as long as the item repeats
-it.  Each of several walks samples letters over the whole window; a window that
-agrees with an item in all samples of one walk is compared with it in full.
+Every item is cut into short pieces.  An edit spoils one piece at most, so a
+copy still holds all others as they were, shifted by no more than its edits.
+Where a document has enough pieces of an item in line, that part is compared
+with the item in full.  No copy within the allowed edits is missed.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ from pyspark.sql import functions as F
 from meterflow.llm.words import LETTERS, ended, pieces
 
 EDIT_SHARE = 0.1      # edits per letter of an item that still count as the item
-RECALL = 0.95         # of items with a third as many edits, measured when a search is built
-MOST_WALKS = 8
-BLOCK_ITEMS = 20_000  # items searched at a time
+BLOCK_ITEMS = 20_000  # items searched in one pass over the documents
+GROUP_ITEMS = 1000    # items whose pieces are looked up at a time, which bounds memory
+PIECE = 8             # letters of a piece at most: they are compared as one number
 TABLE_BITS = 20
-DENSE = 8             # steps at the start that are all sampled, to leave most windows early
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,159 +64,94 @@ def edits_inside(item: bytes, window: bytes) -> int:
     return best
 
 
-def may_hold(item: bytes, window: bytes, most: int, spare: int = 4) -> bool:
-    """False only if ``item`` is more than ``most`` edits from any part of ``window``.
+@dataclass
+class Pieces:
+    """Pieces of one size, in ascending order as numbers, with their items and places there.
 
-    Each edit spoils one piece of the item, so ``spare`` of ``most + spare`` pieces are left as they were.
+    By item number, ``least`` is how many pieces every copy has left, and
+    ``most`` how many edits it may have.
     """
-    size = len(item) // (most + spare)
-    return not size or sum(item[i * size:(i + 1) * size] in window for i in range(most + spare)) >= spare
-
 
-@dataclass
-class Walk:
-    """One random walk: a multiplier for each step, the sampled steps, and what items look like there.
+    size: int
+    values: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+    table: np.ndarray  # which hashed numbers are a piece
+
+    def numbers(self, text: np.ndarray) -> np.ndarray:
+        """The letters from each position of ``text`` on, as one number."""
+        padded = np.concatenate((text, np.zeros(PIECE, np.uint8)))
+        return np.ndarray(len(text), "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * self.size) - 1)
+
+    def search(self, text: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Text number, item number, and the first and last place where the item may begin."""
+        values = self.numbers(text)
+        near = np.flatnonzero(self.table[values * MIX >> np.uint64(64 - TABLE_BITS)])
+        begin = np.searchsorted(self.values, values[near])
+        count = np.searchsorted(self.values, values[near], side="right") - begin
+        found = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at, item = np.repeat(near, count), self.items[found]
+        start, doc = at - self.places[found], np.searchsorted(firsts, at, side="right") - 1
+        order = np.lexsort((start, doc, item))
+        start, doc, item = start[order], doc[order], item[order]
+        # enough pieces in line: the last of them is shifted against the first by no more than the edits
+        last = np.arange(len(item)) + self.least[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        last = last[inside]
+        inside = inside[(item[last] == item[inside]) & (doc[last] == doc[inside]) & (start[last] - start[inside] <= self.most[item[inside]])]
+        start, doc, item = start[inside], doc[inside], item[inside]
+        if not len(item):
+            return []
+        # places close to each other are compared as one
+        new = np.concatenate(([True], (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (np.diff(start) > self.most[item[1:]])))
+        begins = np.flatnonzero(new)
+        ends = np.concatenate((begins[1:], [len(item)])) - 1
+        return list(zip(doc[begins].tolist(), item[begins].tolist(), start[begins].tolist(), start[ends].tolist()))
+
+
+def cut(items: list[bytes], edit_share: float) -> list[Pieces]:
+    """The pieces of all items.  An item has more pieces than it may have edits."""
+    sizes = np.array([len(item) for item in items])
+    most = (edit_share * sizes).astype(int)
+    size = np.minimum(PIECE, sizes // (most + 1))
+    least = sizes // size - most
+    groups: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+    for number, (item, n) in enumerate(zip(items, size.tolist())):
+        groups.setdefault((number // GROUP_ITEMS, n), []).extend(
+            (int.from_bytes(item[at:at + n], "little"), number, at) for at in range(0, len(item) - n + 1, n))
+    result = []
+    for (_, n), found in groups.items():
+        values, numbers, places = zip(*sorted(found))
+        values = np.array(values, np.uint64)
+        table = np.zeros(1 << TABLE_BITS, bool)
+        table[values * MIX >> np.uint64(64 - TABLE_BITS)] = True
+        result.append(Pieces(n, values, np.array(numbers), np.array(places), least, most, table))
+    return result
 
-    A letter moves the walk on if its product with the step's multiplier has the
-    highest bit of a byte set.
-    """
 
-    factors: np.ndarray
-    sampled: list[int]
-    begun: list[np.ndarray]                  # per sample: which hashed beginnings lead to an item
-    finished: list[dict[int, list[tuple[int, int]]]]  # per sample: item numbers and places whose window ends there
-
-    @staticmethod
-    def random(seed: int, longest: int) -> "Walk":
-        rng = np.random.default_rng(seed)
-        sampled, step = list(range(DENSE)), DENSE
-        while step < 2 * longest:  # then each sample stands for twice as many steps as the one before
-            sampled.append(int(rng.integers(step, 2 * step)))
-            step *= 2
-        return Walk(rng.integers(0, 128, sampled[-1] + 1).astype(np.uint8) * np.uint8(2) + np.uint8(1), sampled, [], [])
-
-    def keys(self, window: bytes) -> list[int]:
-        """The hashed samples so far at each sample that lies within the window."""
-        at, step, key, keys = 0, 0, 0, []
-        for sample in self.sampled:
-            while step < sample and at < len(window):
-                at += (window[at] * int(self.factors[step]) & 255) >> 7
-                step += 1
-            if at >= len(window):
-                break
-            key = (key * 2654435761 + window[at] + 1) & 0xFFFFFFFF
-            keys.append(key)
-        return keys
-
-    def learn(self, items: list[bytes]) -> None:
-        self.begun = [np.zeros(1 << TABLE_BITS, bool) for _ in self.sampled]
-        self.finished = [{} for _ in self.sampled]
-        for number, item in enumerate(items):
-            for place in entries(item):
-                keys = self.keys(item[place:])
-                for m, key in enumerate(keys):
-                    self.begun[m][key >> (32 - TABLE_BITS)] = True
-                self.finished[len(keys) - 1].setdefault(keys[-1], []).append((number, place))
-
-    def search(self, text: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
-        """Where items would begin, with their numbers, for the windows that agree.  ``text`` ends in zeros."""
-        origin, at, key, step, found = starts, starts.copy(), np.zeros(len(starts), np.uint32), 0, set()
-        read = text[at]
-        for m, sample in enumerate(self.sampled):
-            while step < sample:
-                at += read * self.factors[step] >> np.uint8(7)
-                read = text[at]
-                step += 1
-            key = key * np.uint32(2654435761) + read + np.uint32(1)
-            alive = self.begun[m][key >> np.uint32(32 - TABLE_BITS)]
-            if np.count_nonzero(alive) < 0.8 * len(alive) or self.finished[m]:
-                origin, at, key, read = origin[alive], at[alive], key[alive], read[alive]
-            if self.finished[m]:
-                for i in np.flatnonzero(np.isin(key, np.fromiter(self.finished[m], np.uint32))):
-                    found |= {(int(origin[i]) - place, number) for number, place in self.finished[m][int(key[i])]}
-            if not len(at):
-                break
-        return found
-
-
-def entries(item: bytes) -> list[int]:
-    """Where walks may enter an item: at up to four chosen words of its first two thirds, past early edits."""
-    text = np.frombuffer(item, np.uint8)
-    places = chosen(text, word_starts(text))
-    early = places[places <= max(places[0], 2 * len(item) // 3)] if len(places) else places
-    return sorted(set(early[np.linspace(0, len(early) - 1, 4).astype(int)].tolist())) if len(places) else [0]
-
-
-def edited(item: bytes, share: float, rng: np.random.Generator) -> bytes:
-    """``item`` with that share of its letters replaced, left out or doubled."""
-    out = bytearray()
-    for letter in item:
-        luck = rng.random() / share
-        out += bytes([letter]) if luck >= 1 else [b"", bytes([letter, letter]), b"~"][int(luck * 3)]
-    return bytes(out)
-
-
-def _alone(item: bytes, walk: Walk) -> tuple[np.ndarray, np.ndarray]:
-    text = np.frombuffer(item, np.uint8)
-    return np.concatenate((text, np.zeros(walk.sampled[-1] + 1, np.uint8))), chosen(text, word_starts(text))
-
-
-def word_starts(text: np.ndarray) -> np.ndarray:
-    return np.flatnonzero((text != 32) & np.concatenate(([True], text[:-1] == 32)))
-
-
-def chosen(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """About a third of the words, by their first two letters: the same ones in an item and in its copy."""
-    padded = np.concatenate((text, np.full(1, 32, np.uint8))).astype(np.uint32)
-    mixed = (padded[starts] * 256 + padded[starts + 1]) * np.uint32(2654435761)
-    return starts[(mixed >> np.uint32(16)) % 3 == 0]
-
-
-def build_walks(items: list[bytes], edit_share: float, recall: float) -> list[Walk]:
-    """As many walks as find ``recall`` of up to 200 items after a third of the allowed edits."""
-    rng = np.random.default_rng(7)
-    tried = [items[i] for i in rng.permutation(len(items))[:200]]
-    changed = [edited(item, edit_share / 3, rng) for item in tried]
-    missed, walks = set(range(len(tried))), []
-    while len(walks) < MOST_WALKS and (not walks or len(missed) > (1 - recall) * len(tried)):
-        walk = Walk.random(len(walks), max(map(len, items)))
-        walk.learn(tried)
-        missed -= {i for i in missed if i in {n for _, n in walk.search(*_alone(changed[i], walk))}}
-        walks.append(walk)
-    for walk in walks:
-        walk.learn(items)
-    return walks
-
-
-def find_items(texts: pa.Array, walks: list[Walk], items: list[bytes], edit_share: float) -> dict[tuple[int, int], int]:
+def find_items(texts: pa.Array, cuts: list[Pieces], items: list[bytes]) -> dict[tuple[int, int], int]:
     """Edits by row and item number, for each text that holds an item."""
     found: dict[tuple[int, int], int] = {}
-    longest = walks[0].sampled[-1] + 1
-    # an item without a chosen word can start anywhere
-    sparse = all(len(chosen(t := np.frombuffer(item, np.uint8), word_starts(t))) for item in items)
     for row, _, data, offsets in pieces(texts):
         text, firsts = plain(data, offsets)
-        starts = chosen(text, word_starts(text)) if sparse else word_starts(text)
-        padded = np.concatenate((text, np.zeros(longest, np.uint8)))
-        for start, number in set().union(*(walk.search(padded, starts) for walk in walks)):
-            item = items[number]
-            most = int(edit_share * len(item))
-            middle = min(max(start + len(item) // 2, 0), len(text) - 1)
-            doc = int(np.searchsorted(firsts, middle, side="right")) - 1
-            if found.get((row + doc, number), most + 1) == 0:
-                continue
-            window = text[max(start - 2 * most, firsts[doc]):min(start + len(item) + 2 * most, firsts[doc + 1])].tobytes()
-            if may_hold(item, window, most) and (edits := edits_inside(item, window)) <= most:
-                found[row + doc, number] = min(edits, found.get((row + doc, number), edits))
+        for same_size in cuts:
+            for doc, number, low, high in same_size.search(text, firsts):
+                item, most = items[number], int(same_size.most[number])
+                window = text[max(low - most, firsts[doc]):min(high + len(item) + 2 * most, firsts[doc + 1])].tobytes()
+                edits = 0 if item in window else edits_inside(item, window)
+                if edits <= most:
+                    found[row + doc, number] = min(edits, found.get((row + doc, number), edits))
     return found
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, recall: float = RECALL) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for every document that holds a benchmark item.
 
     Case, punctuation and white space do not count.  ``edits`` is the fewest
     inserted, left out and replaced letters (bytes of UTF-8) between the item
-    and a part of the text, at most ``edit_share`` of the item's length.  Texts
+    and a part of the text, at most ``edit_share`` (below 1) of the item's length.  Texts
     and items that are null or have no letters match nothing.  Repeated
     documents are reported as often as they occur, an item once for each
     different text it comes with.  Items are searched in blocks of fixed size.
@@ -234,11 +168,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT
         if not known:
             continue
         ids, items = [i for i, _ in known], [p for _, p in known]
-        walks = build_walks(items, edit_share, recall)
+        cuts = cut(items, edit_share)
 
-        def searched(batches, ids=ids, items=items, walks=walks):
+        def searched(batches, ids=ids, items=items, cuts=cuts):
             for batch in batches:
-                found = find_items(batch.column(1), walks, items, edit_share)
+                found = find_items(batch.column(1), cuts, items)
                 docs_found = batch.column(0).take(pa.array([r for r, _ in found], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [docs_found, pa.array([ids[n] for _, n in found], pa.int64()), pa.array(list(found.values()), pa.int32())],

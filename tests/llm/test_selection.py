@@ -38,6 +38,22 @@ def test_benchmark_leaks(spark, docs, texts, no_docs):
     assert contaminated(no_docs, items).count() == 0 and contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_every_leak_within_the_allowed_edits_is_found(spark):
+    rng = np.random.default_rng(3)
+    items = ["".join(" " if i % 7 == 6 else rng.choice(list("abcdefghij")) for i in range(n)).strip() for n in rng.integers(5, 300, 150)]
+    leaks = []
+    for item in items:  # copies with a tenth of their letters changed, made up for the test
+        letters = list(item)
+        for at in rng.choice(len(item), len(item) // 10, replace=False):
+            letters[at] = rng.choice(["", letters[at] + "x", "y"])
+        leaks.append("before " + "".join(letters) + " after")
+    docs = spark.createDataFrame(list(enumerate(leaks)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in contaminated(docs, benchmark).collect()}
+    for n, item in enumerate(items):
+        assert found[n, n] <= len(item) // 10
+
+
 def test_toxicity_of_held_out_documents(spark, folder, docs):
     rows = jobs.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
     assert np.mean([r.predicted == r.toxic for r in rows]) >= 0.95
