@@ -16,24 +16,37 @@ from meterflow.llm.storage import written
 from meterflow.sources.tables import read_table
 
 
+def by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the text as ``doc_id``, for decisions that hold for every row with that text."""
+    return docs.withColumn("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
+def without_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without all rows whose text was ``found``, whatever their ``doc_id``."""
+    texts = found.select(F.col("doc_id").alias("_text")).distinct()
+    return docs.join(texts, F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_text"), "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    toxic = toxicity.score(docs, model).where("predicted = 1 and doc_id is not null").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    return without_texts(docs, toxicity.score(by_text(docs), model).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one row of each near-duplicate group: the one with the smallest id, if any has one."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    groups = written(groups, "row_groups")
+    kept = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(groups.select("_row").join(kept, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
-    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    return without_texts(docs, decontamination.contaminated(by_text(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
