@@ -15,6 +15,14 @@ from meterflow.llm.storage import written
 NEAR_WORDS = 5  # from this length on, one changed word leaves a line 80 % the same
 
 
+def _spaced(line: Column) -> Column:
+    """The line's words with single spaces between them.  Most lines are so already and are only looked at."""
+    uneven = line.startswith(" ") | line.endswith(" ")
+    for space in ("  ", "\t", "\r", "\f", "\v"):
+        uneven |= line.contains(space)
+    return F.when(uneven, F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
+
+
 def _halves(text: Column, size: Column) -> Column:
     """Hashes of the line's first and last half, which an edit in the other half leaves alone.
 
@@ -37,13 +45,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Documents are ordered by ``doc_id``, lines by position.  Equal lines have 0
     edits.  Lines of five or more words also repeat an earlier line from which
-    they differ by one replaced, left out or added word (1 edit).  Words
-    are what single spaces separate.  Blank lines are never dropped.
+    they differ by one replaced, left out or added word (1 edit), and white
+    space between their words does not count.  Blank lines are never dropped.
     Null texts have no lines, and rows without ``doc_id`` are not deduplicated.
     Of repeated rows, equal lines share one place and are kept or dropped together.
     """
     lines = lines_of(docs.where("doc_id is not null"))
-    lines = lines.withColumn("size", F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)
+    lines = lines.withColumn("spaced", _spaced(F.col("text")))
+    lines = lines.withColumn("size", F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) + 1)
+    lines = lines.withColumn("text", F.when(F.col("size") >= NEAR_WORDS, F.col("spaced")).otherwise(F.col("text")))
     keyed = written(lines.select(
         F.struct("doc_id", "line").alias("place"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"),
         F.when(F.col("size") >= NEAR_WORDS, _halves(F.col("text"), F.col("size"))).alias("halves")), "lines")
@@ -56,7 +66,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.collect_set(F.struct("place.line", "first", "kept")).alias("wanted"))
     texts = docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
     compared = texts.join(near, "doc_id").select("doc_id", "lines", F.inline("wanted")).select(
-        F.struct("doc_id", "line").alias("place"), F.split(F.get("lines", F.col("line")), " ").alias("words"), "first", "kept")
+        F.struct("doc_id", "line").alias("place"), F.split(_spaced(F.get("lines", F.col("line"))), " ").alias("words"), "first", "kept")
 
     # the variants: the whole line, and the line without each word outside the shared half
     size = F.size("words")

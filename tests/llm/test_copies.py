@@ -89,3 +89,9 @@ def test_repeated_lines(spark, no_docs):
     left = {r.doc_id: r.text for r in without_lines(docs, repeated_lines(docs)).collect()}
     assert left[2] == "" and left[4] == "shorter" and left[1] == rows[0][1] and left[6] is None
     assert repeated_lines(no_docs).count() == 0
+
+
+def test_white_space_does_not_hide_repeated_lines(spark):
+    rows = [(1, "one two three four five six"), (2, "    one two  three four five six\r"), (3, "one\ttwo\tthree\tfour\tfive\tnine"), (4, "a b"), (5, "  a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.first_doc_id, r.edits) for r in repeated_lines(docs).collect()} == {2: (1, 0), 3: (1, 1)}
