@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, data_dir)`` and reads whole tables: ``documents``
 (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels``
-(``doc_id``, ``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``).
+(``doc_id``, ``quality``, ``toxic``), ``benchmark`` (``item_id``, ``text``) and
+``embeddings`` (``vec_id``, ``embedding``).
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import (
-    decontamination, edit_fingerprints, line_dedup, mixing, quality, sharding, simhash, toxicity,
+    decontamination, edit_fingerprints, language, line_dedup, mixing, quality, sharding, simhash, toxicity, whitening,
 )
 from meterflow.sources.tables import read_table
 
@@ -61,3 +62,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, equal texts kept together, row counts even."""
     return sharding.assign_shards(sharding.shard_rows(documents(spark, data_dir)))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from those that are not held out."""
+    docs = documents(spark, data_dir)
+    return language.identify(docs, language.fit(docs))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """The strongest whitened components of every embedding, a row each."""
+    vectors = whitening.usable(read_table(spark, data_dir, "embeddings"))
+    model = whitening.fit(vectors, components)
+    whitened = whitening.whiten(vectors, model)
+    error = whitening.identity_error(whitened, len(model.variance))
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.variance]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened", F.get(shares, "at").alias("explained"),
+        F.lit(error).alias("identity_error"))
