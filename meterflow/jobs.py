@@ -48,6 +48,14 @@ _COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.Str
 _CACHE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("run_id", T.StringType()),
                               T.StructField("cached", T.BooleanType()), T.StructField("row_count", T.LongType())])
 
+_ANSWER_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
+    ("poll_id", T.LongType()), ("msg_no", T.IntegerType()), ("RequestId", T.StringType()), ("run_id", T.StringType()),
+    ("version", T.LongType()), ("status", T.StringType()), ("reason", T.StringType()), ("row_count", T.LongType()))])
+_RENEWED_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
+    ("poll_id", T.LongType()), ("msg_no", T.IntegerType()), ("RequestId", T.StringType()), ("old_rows", T.LongType()),
+    ("new_rows", T.LongType()))])
+_ERASED_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("removed_rows", T.LongType())])
+
 DEFAULT_ENROLLMENT = 69999999
 DEFAULT_ACCOUNT = 49999999
 DEFAULT_SUBSCRIPTION = 2000000000
@@ -209,6 +217,22 @@ def changed_subscriptions(spark, data_dir):
     return A.changed_subscriptions(normalize(raw_usage(spark, data_dir), keep=["run_id"]))
 
 
+def account_for_files(spark, data_dir):
+    """Every landed usage file with the rows loaded from it and the lines rejected."""
+    return A.account_for_files(read_table(spark, data_dir, "run_files"), read_table(spark, data_dir, "usage_records"),
+                               U.classify_usage_lines(usage_lines(spark, data_dir)))
+
+
+def conversion_losses(spark, data_dir):
+    """Raw values that typing turns into null, per run and field."""
+    return A.conversion_losses(raw_usage(spark, data_dir))
+
+
+def owner_periods(spark, data_dir):
+    """From when to when each subscription was used under which enrollment and account."""
+    return A.owner_periods(usage_fact(spark, data_dir))
+
+
 def repeated_lines(spark, data_dir):
     """Lines per usage file that repeat the line before, over both senders."""
     columns = ["file_path", "line_no", "line"]
@@ -569,3 +593,43 @@ def serve_request_batch(spark, data_dir, use_interval: bool = False):
 def serve_reporting_intervals(spark, data_dir):
     """Serve all polls, each request limited to its own reporting interval."""
     return serve_request_batch(spark, data_dir, use_interval=True)
+
+
+def serve_while_refreshing(spark, data_dir):
+    """Answer each poll from the snapshot version that was live when it arrived."""
+    from meterflow.plans.service import serve_while_refreshing as serve_all
+    S.configure(spark)
+    work = S.new_work_dir(spark, "serve_while_refreshing")
+    answers = serve_all(SnapshotStore(spark, f"{work}/store"), raw_usage(spark, data_dir),
+                        read_table(spark, data_dir, "snapshot_publications"), polls(spark, data_dir), f"{work}/out")
+    return S.rows_frame(spark, [], _ANSWER_SCHEMA) if answers is None else answers
+
+
+def renew_extracts(spark, data_dir):
+    """Refresh the two newest runs and deliver anew the extracts that differ between them."""
+    from meterflow.plans.refresh import refresh_runs_in_order as refresh_all
+    from meterflow.plans.renewal import renew_extracts as renew
+    S.configure(spark)
+    work = S.new_work_dir(spark, "renew_extracts")
+    raw = raw_usage(spark, data_dir)
+    runs = [r[0] for r in raw.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2).collect()]
+    if not runs:
+        return S.rows_frame(spark, [], _RENEWED_SCHEMA)
+    snapshots = refresh_all(SnapshotStore(spark, f"{work}/store"), raw, runs)
+    old = snapshots[0] if len(snapshots) > 1 else None
+    return renew(messages(spark, data_dir), old, snapshots[-1], work, f"{work}/delivered")
+
+
+def erase_subscription(spark, data_dir, subscription_id: int = DEFAULT_SUBSCRIPTION):
+    """Store every run, remove one subscription from all of them, and report what is left."""
+    from meterflow.plans.refresh import refresh_report, refresh_runs_in_order as refresh_all
+    S.configure(spark)
+    raw = raw_usage(spark, data_dir)
+    store = SnapshotStore(spark, S.new_work_dir(spark, "erase_subscription"))
+    runs = [r[0] for r in raw.select("run_id").distinct().collect()]
+    refresh_all(store, raw, runs)
+    removed = S.rows_frame(spark, list(store.erase_subscription(subscription_id).items()), _ERASED_SCHEMA)
+    if not runs:
+        return removed.selectExpr("*", "0L AS fact_rows", "0L AS enrollment_pairs", "0L AS account_pairs")
+    left = refresh_report([store.snapshot(run, store.next_version(run) - 1) for run in sorted(runs)])
+    return removed.join(left, "run_id", "left").na.fill(0)

@@ -24,9 +24,9 @@ from meterflow.sources.usage_text import accepted_records, classify_usage_lines,
 REPORT_COLUMNS = ["run_id", "fact_rows", "enrollment_pairs", "account_pairs"]
 
 
-def refresh_run(store: SnapshotStore, raw_run: DataFrame, run_id: str) -> Snapshot:
-    """Build and publish a new version of ``run_id`` from its raw records."""
-    return build_and_publish(store, normalize_usage(raw_run), run_id)
+def refresh_run(store: SnapshotStore, raw_run: DataFrame, run_id: str, version: int | None = None) -> Snapshot:
+    """Build and publish a version of ``run_id`` from its raw records, by default the next one."""
+    return build_and_publish(store, normalize_usage(raw_run), run_id, version)
 
 
 def refresh_report(snapshots: list[Snapshot]) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.operators.lookup import usage_by_subscription
 from meterflow.operators.resolvers import account_resolver, enrollment_resolver
 from meterflow.plans.layout import register_cover, table_name, write_cover, write_partitioned
 from meterflow.plans.publication import live_snapshot, version_states
@@ -139,6 +140,48 @@ class SnapshotStore:
             self._made.discard(path)
         return states
 
+    def erase_subscription(self, subscription_id: int) -> dict[str, int]:
+        """Remove one subscription from every stored run; returns the fact rows removed by run.
+
+        A run's newest version that holds the subscription is followed by one
+        without it, which readers see only when it is complete.  Once all runs are
+        done, the versions that still hold erased rows are removed, so batches
+        pinned to them must have ended.  Versions written by earlier processes
+        cannot be removed here: they are not touched, and the erasure is refused
+        before anything is written.
+        """
+        stored = [(r["run_id"], int(r["version"])) for r in self.publications().select("run_id", "version").distinct().collect()]
+        held = {v: n for v in sorted(stored) if self._files_left(*v) and (n := self._rows_of(*v, subscription_id))}
+        foreign = [v for v in held if self.version_path(*v) not in self._made]
+        if foreign:
+            raise PermissionError(f"versions written by another process hold the subscription: {foreign}")
+        removed = {run_id: 0 for run_id, _ in stored}
+        for run_id, version in held:
+            if version == max(v for r, v in stored if r == run_id):
+                removed[run_id] = held[run_id, version]
+                kept = self.snapshot(run_id, version).fact.where(~F.col(SUBSCRIPTION).eqNullSafe(F.lit(subscription_id).cast("bigint")))
+                build_and_publish(self, kept.select(*TYPED_USAGE_SCHEMA.names), run_id)
+        for run_id, version in held:
+            self._remove(run_id, version)
+        return removed
+
+    def _files_left(self, run_id: str, version: int) -> bool:
+        files, folder = self._files(self.version_path(run_id, version))
+        return files.exists(folder)
+
+    def _rows_of(self, run_id: str, version: int, subscription_id: int) -> int:
+        return usage_by_subscription(self.table("fact", run_id, version), subscription_id).count()
+
+    def _remove(self, run_id: str, version: int) -> None:
+        """Forget a version that this object wrote, and remove its files."""
+        path = self.version_path(run_id, version)
+        self.spark.catalog.dropTempView(self.name("fact", run_id, version))
+        for table in _KEYS:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table, run_id, version)}")
+        files, folder = self._files(path)
+        files.delete(folder, True)
+        self._made.discard(path)
+
     # -- reading ---------------------------------------------------------
     def _name_fact(self, run_id: str, version: int) -> None:
         """Make a version's fact readable by name, with the files it has now."""

@@ -73,6 +73,9 @@ DOUBLE_TEXT_COLUMNS = ["BCToUSDExchangeRate", "UnitPrice", "UnitPriceUSD",
                        "UnitPrice_Scaled", "UnitPrice_ScaledUSD"]
 TIMESTAMP_TEXT_COLUMNS = ["minUsageTime", "minVortexIngestTime", "maxVortexIngestTime"]
 DATE_TEXT_COLUMNS = ["BillingMonthdt", "UsageDatedt"]
+# Fields that are typed from their own value (``maxUsageTime`` comes from the usage date).
+CONVERTED_COLUMNS = [*LONG_ID_COLUMNS, *NARROW_INT_COLUMNS, *INT_TEXT_COLUMNS, *DOUBLE_TEXT_COLUMNS,
+                     *TIMESTAMP_TEXT_COLUMNS, *DATE_TEXT_COLUMNS]
 
 _TYPED_OVERRIDES: dict[str, T.DataType] = {
     **{c: T.LongType() for c in LONG_ID_COLUMNS},

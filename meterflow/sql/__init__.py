@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-from meterflow.schema import RAW_FIELDS, SERVED_COLUMNS, STORED_COLUMNS
+from meterflow.schema import CONVERTED_COLUMNS, RAW_FIELDS, SERVED_COLUMNS, STORED_COLUMNS
 
 _HERE = Path(__file__).parent
 _TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
@@ -94,6 +94,8 @@ def _fill(text: str, **extra: str) -> str:
             return ", ".join(SERVED_COLUMNS)
         if key == "stored":
             return ", ".join(STORED_COLUMNS)
+        if key == "counted":
+            return ", ".join(f"count({c}) AS {c}" for c in CONVERTED_COLUMNS)
         return extra[key]
     return re.sub(r"\{([a-z_]+(?::[A-Za-z0-9_]+)*)\}", one, text)
 
@@ -112,6 +114,10 @@ _FACT_OPTIONS = {
     "late_usage_rows": {"extra_columns": ", run_id"},
     "changed_subscriptions": {"extra_columns": ", run_id"},
     "rebuild_cover": {"extra_columns": ", run_id"},
+    "conversion_losses": {"extra_columns": ", run_id"},
+    "erase_subscription": {"extra_columns": ", run_id"},
+    "renew_extracts": {"extra_columns": ", run_id"},
+    "serve_while_refreshing": {"extra_columns": ", run_id"},
     "refresh_snapshot": {"extra_columns": ", run_id"},
     "refresh_runs_in_order": {"extra_columns": ", run_id"},
     "ingest_text_run": {"extra_columns": ", file_path, line_no", "source": "accepted"},
@@ -125,7 +131,7 @@ def _relation(name: str) -> str:
 
 
 # Shared relations a statement may read, in dependency order, and their files.
-_RELATIONS = [("accepted", "scan_usage_json"), ("fact", None), ("messages", "decode_requests"),
+_RELATIONS = [("accepted", "scan_usage_json"), ("rejected", "quarantine_bad_lines"), ("fact", None), ("messages", "decode_requests"),
               ("row_counts", "request_row_counts"), ("interval_rows", "route_requests_in_interval"),
               ("statuses", "request_status")]
 
