@@ -1,13 +1,18 @@
 """Shards of equal row counts that keep linked documents together.
 
-Balanced label propagation: documents start in hashed shards; round by round,
-linked ones move to the shards that already hold most of their neighbours, as
-far as the quotas of those shards allow.  Documents without links fill what is
-left, so that shard sizes differ by one row at most.
+Balanced label propagation: documents start in hashed shards, and linked ones move
+to the shard that holds most of their neighbours, as far as its quota allows.  As
+all documents with the same text are neighbours of each other, they move as one.
+Groups that a full shard refuses move on to one with room, until every group
+that still fits somewhere has a shard.  Documents without links fill what is left,
+so that shard sizes differ by one row at most.
 """
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,9 @@ from meterflow.llm.storage import written
 
 LAW = "rows"
 ID_BYTES = 8
+LARGE = 20            # a group is large if it takes more than this part of a shard; few can be
+PACKED_ONCE = 10_000  # groups that are packed one by one at the end, at most
+QUEUE = 256           # groups with the same wish are let in by so many parts
 
 
 def shard_rows(docs: DataFrame) -> DataFrame:
@@ -36,40 +44,75 @@ def _chance(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) / (1 << 20)
 
 
-def propagate(linked: DataFrame, total: int, shards: int, rounds: int) -> DataFrame:
-    """``linked`` rows with the ``shard`` they settle in after at most ``rounds`` rounds of moves.
+def pack(groups: list[tuple[int, int, list[int]]], room: list[int]) -> list[tuple[int, list[int], list[float]]]:
+    """Shards for each group of ``(link, members, nearest shards)``, the largest first; ``room`` shrinks.
 
-    A group too large for one shard settles in as few shards as can hold it.
-    The table of wishes has one row per group; what is collected is one number
-    per shard.
+    A group gets the nearest shard that it fits in, else the one with the most
+    room.  One that fits in no shard is cut over as few as hold it; the last
+    numbers say up to which share of its rows each shard takes.
+    """
+    found = []
+    for link, members, nearest in sorted(groups, key=lambda g: (-g[1], g[0])):
+        by_room = sorted(range(len(room)), key=lambda j: -room[j])
+        whole = next((j for j in [*nearest, by_room[0]] if room[j] >= members), None)
+        chosen, cuts, left = [], [], members
+        for j in by_room if whole is None else [whole]:
+            part = min(left, room[j])
+            if part:
+                left -= part
+                room[j] -= part
+                chosen.append(j)
+                cuts.append(1 - left / members)
+        found.append((link, chosen, cuts))
+    return found
+
+
+def propagate(linked: DataFrame, room: list[int]) -> DataFrame:
+    """``link``, ``shards`` and ``cuts`` (see ``pack``) of every group of two rows or more.
+
+    ``room`` has the rows that each shard may take.  Groups that take much of a
+    shard are few, and are packed first.  The others ask for the shard that holds
+    most of them, later for any with room, and are let in part by part while
+    it lasts.  What is collected is bounded: a few numbers per shard, the large
+    groups and the last ``PACKED_ONCE``.
     """
-    capacity = total / shards
-    state = written(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")), "shards")
-    for turn in range(rounds):
-        held = state.groupBy("link", "shard").agg(F.count("*").alias("n"))
-        homes = held.groupBy("link").agg(
-            F.sum("n").alias("members"),
-            F.sort_array(F.collect_list(F.struct("n", F.hash("link", "shard").alias("tie"), "shard")), asc=False).alias("by_size"))
-        homes = homes.select("link", "members", F.slice(
-            F.col("by_size.shard"), 1, F.ceil(F.col("members") / capacity).cast("int")).alias("homes"))
-        pick = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.size("homes")).cast("int")
-        wishes = state.join(homes, "link").withColumn(
-            "wish", F.when(F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(F.get("homes", pick)))
-        loads = {(s, w): n for s, w, n in wishes.groupBy("shard", "wish").count().collect()}
-        moving = sum(n for (s, w), n in loads.items() if s != w)
-        if moving <= total / 1000:
-            break
-        quota = [capacity - sum(n for (s, _), n in loads.items() if s == j) for j in range(shards)]
-        demand = [sum(n for (s, w), n in loads.items() if w == j != s) for j in range(shards)]
-        accepted = F.array(*[F.lit(float(max(0.0, min(1.0, q / d)) if d else 0.0)) for q, d in zip(quota, demand)])
-        # small groups move as one, large ones by document
-        luck = F.when(F.col("members") < capacity / 20, _chance("link", F.lit(turn))).otherwise(_chance("doc_id", F.lit(turn)))
-        state = written(wishes.select(*linked.columns, F.when(
-            luck < F.get(accepted, F.col("wish")), F.col("wish")).otherwise(F.col("shard")).alias("shard")), "shards")
-    return state
-
-
-def assign_shards(rows: DataFrame, shards: int = 24, rounds: int = 6) -> DataFrame:
+    spark, shards, room = linked.sparkSession, len(room), list(room)
+    start = F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int").alias("shard")
+    held = linked.where("link is not null").select("link", start).groupBy("link", "shard").agg(F.count("*").alias("n"))
+    ordered = F.sort_array(F.collect_list(F.struct("n", F.hash("link", "shard").alias("tie"), "shard")), asc=False)
+    groups = held.groupBy("link").agg(F.sum("n").alias("members"), ordered["shard"].alias("nearest")).where("members > 1")
+    waiting = written(groups, "shard_groups")
+
+    def packed(few: DataFrame) -> DataFrame:
+        rows = pack([tuple(r) for r in few.select("link", "members", "nearest").collect()], room)
+        columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.list_(pa.int32()), pa.list_(pa.float64())))]
+        return spark.createDataFrame(pa.table(columns, ["link", "shards", "cuts"]), "link long, shards array<int>, cuts array<double>")
+
+    large = max(math.ceil(sum(room) / shards / LARGE), 1)
+    settled = packed(waiting.where(F.col("members") > large))
+    waiting, turn = waiting.where(F.col("members") <= large), 0
+    while waiting.count() > PACKED_ONCE and sum(room):
+        upto = [sum(room[:j + 1]) / sum(room) for j in range(shards)]
+        open_shards = F.array(*[F.lit(r > 0) for r in room])
+        near = F.get(F.filter("nearest", lambda s: F.get(open_shards, s)), F.lit(0)) if not turn else F.lit(None)
+        any_open = F.size(F.filter(F.array(*map(F.lit, upto)), lambda u: u <= _chance("link", F.lit(turn)))).cast("int")
+        asking = waiting.withColumn("wish", F.coalesce(near, any_open)).withColumn(
+            "queue", F.pmod(F.xxhash64("link", F.lit(-1 - turn)), F.lit(QUEUE)))
+        let_in = [0] * shards
+        for j, queue, n in sorted(map(tuple, asking.groupBy("wish", "queue").agg(F.sum("members")).collect())):
+            if let_in[j] >= 0 and n <= room[j]:
+                room[j] -= n
+                let_in[j] = queue + 1
+            elif let_in[j] >= 0:
+                let_in[j] = -1 - let_in[j]  # closed for this turn
+        admitted = F.col("queue") < F.get(_literal([n if n >= 0 else -1 - n for n in let_in]), F.col("wish"))
+        asking = written(asking.withColumn("admitted", admitted), "shard_wishes")
+        settled = settled.union(asking.where("admitted").select("link", F.array("wish"), F.array(F.lit(1.0))))
+        waiting, turn = asking.where("not admitted").select("link", "members", "nearest"), turn + 1
+    return settled.union(packed(waiting))
+
+
+def assign_shards(rows: DataFrame, shards: int = 24) -> DataFrame:
     """``rows`` with ``law``, ``shard`` (from 0), ``slot`` (from 0, without gaps in a shard) and ``grown_shard`` (null).
 
     Row counts of shards differ by one at most.  ``rows`` has ``doc_id``,
@@ -79,13 +122,14 @@ def assign_shards(rows: DataFrame, shards: int = 24, rounds: int = 6) -> DataFra
     """
     rows = written(rows, "shard_rows")
     total = rows.count()
-    groups = rows.where("link is not null").groupBy("link").count().where("count > 1").select("link")
-    settled = propagate(rows.join(groups, "link", "left_semi"), total, shards, rounds)
-    alone = rows.join(groups, "link", "left_anti").withColumn("shard", F.lit(shards))
+    room = [total // shards + (j < total % shards) for j in range(shards)]
+    groups = written(propagate(rows, room), "shard_homes")
+    part = F.size(F.filter("cuts", lambda cut: cut <= _chance("doc_id", "size", "link")))
+    settled = rows.join(groups, "link").select(*rows.columns, F.get("shards", part).alias("shard"))
+    alone = rows.join(groups, "link", "left_anti").select(*rows.columns, F.lit(shards).alias("shard"))
     lanes = numbered(settled.unionByName(alone), ["shard"], ["link", "doc_id"], "place")
     lanes = lanes.withColumnRenamed("shard", "lane")
     counts = dict(settled.groupBy("shard").count().collect())
-    room = [total // shards + (j < total % shards) for j in range(shards)]
     kept = [min(counts.get(j, 0), room[j]) for j in range(shards)]
     over = [counts.get(j, 0) - kept[j] for j in range(shards)]
     unlinked = total - sum(counts.values())

@@ -1,11 +1,12 @@
 """Decontamination, classifiers, mixing and sharding: exact properties and held-out accuracy."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from meterflow.llm import jobs, quality, toxicity
+from meterflow.llm import jobs, quality, sharding, toxicity
 from meterflow.llm.decontamination import contaminated, edits_inside
 from meterflow.llm.mixing import mix_rows, mix_sources
 from meterflow.llm.ordering import with_decisions
@@ -93,6 +94,22 @@ def test_shards(docs, no_docs):
     assert assign_shards(shard_rows(no_docs)).count() == 0
 
 
+def test_groups_that_fit_stay_whole(spark, monkeypatch):
+    """Tables where nearly every text has a copy, with and without a group larger than a shard."""
+    monkeypatch.setattr(sharding, "PACKED_ONCE", 50)  # so that groups queue for their shards
+    for sizes in ([2] * 1200, [1500] + [2, 3] * 300, [200, 190, 60] + [2] * 900 + [1] * 300):
+        texts = [(str(g),) for g, n in enumerate(sizes) for _ in range(n)]
+        rows = spark.createDataFrame(texts, "text string").selectExpr("monotonically_increasing_id() AS doc_id", "text")
+        got = assign_shards(shard_rows(rows), 8).collect()
+        counts, homes = Counter(r.shard for r in got), {}
+        assert len(got) == len(texts) and max(counts.values()) - min(counts.values()) <= 1
+        for r in got:
+            homes.setdefault(r.link, []).append(r.shard)
+        split = [g for g in homes.values() if len(set(g)) > 1]
+        assert len([g for g in split if len(g) <= len(texts) // 8]) <= 8, (sizes[0], len(split))  # the last places, one a shard
+        assert all(len(set(g)) <= 8 * len(g) // len(texts) + 2 for g in split)
+
+
 def test_decisions_find_their_rows(docs):
     rows = mix_rows(docs)
     joined = with_decisions(docs, rows, "words")
