@@ -3,8 +3,9 @@
 One model is trained on toxic documents and one on ordinary ones.  Each reads a
 word letter by letter and predicts the next letter from the word so far.  What
 a class has rarely or never seen falls back, by absolute discounting, on
-continuation counts of all labelled texts that both models share, so that rare
-words speak for neither side while inflections of a telling word still do.  A
+continuation counts that both models share, so that rare words speak for neither
+side while inflections of a telling word still do.  Those counts come from the
+different words of all documents, labelled or not.  A
 document is judged by the difference of the two log-likelihoods per word.
 """
 
@@ -102,8 +103,41 @@ def count_letters(docs: DataFrame) -> DataFrame:
                                      F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def kneser_ney_ratios(slots: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """``known`` and ``unknown`` log-ratios from the counts by slot.
+def different_words(docs: DataFrame) -> DataFrame:
+    """Each different ``word`` of all texts once, as bytes in lower case."""
+    def found(batches):
+        for batch in batches:
+            for _, _, data, _ in pieces(batch.column(0)):
+                letters = LETTERS[data]
+                starts, sizes = word_spans(letters)
+                if not len(starts):
+                    continue
+                # words are told apart by a sum of their letters, weighted by place; the texts decide in Spark
+                place = np.arange(len(data), dtype=np.uint64) - np.repeat(
+                    np.concatenate(([0], starts)), np.diff(np.concatenate(([0], starts, [len(data)])))).astype(np.uint64)
+                mixed = (place + np.uint64(1)) * ROOT
+                mixed = (letters + np.uint64(1)) * ((mixed ^ mixed >> np.uint64(31)) * PRIME | np.uint64(1))
+                sums = np.add.reduceat(mixed, np.stack([starts, starts + sizes], axis=1).ravel())[::2]
+                first = np.unique(sums, return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([pa.array([letters[a:a + n].tobytes() for a, n in zip(
+                    starts[first].tolist(), sizes[first].tolist())], pa.binary())], ["word"])
+
+    return docs.select(ended()).mapInArrow(found, "word binary").distinct()
+
+
+def shared_endings(words: DataFrame) -> DataFrame:
+    """``n``: in how many different words a letter follows the two before it, by these three letters (``tail``)."""
+    def counted(batches):
+        for batch in batches:
+            data = np.frombuffer(b"\n".join(batch.column(0).to_pylist()) + b"\n", np.uint8)
+            tails, n = np.unique(np.concatenate([s[3] for s in _letters(data)[2]] or [np.zeros(0, np.uint32)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(tails.astype(np.int32)), pa.array(n)], ["tail", "n"])
+
+    return words.mapInArrow(counted, "tail int, n long").groupBy("tail").agg(F.sum("n").alias("n"))
+
+
+def kneser_ney_ratios(slots: DataFrame, endings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``known`` and ``unknown`` log-ratios from the counts by slot and the ``shared_endings``.
 
     With a discount of one, what a class has seen once is worth as much as what
     it has never seen.  Such slots stay in Spark; only those that change a ratio
@@ -116,8 +150,7 @@ def kneser_ney_ratios(slots: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << SLOT_BITS
     before = arrays(slots.groupBy("before").agg(
         *[F.sum(c).cast("int").alias(c) for c in CLASSES], *[F.sum((F.col(c) > 0).cast("int")).cast("int").alias(f"{c}_kinds") for c in CLASSES]))
-    # the shared model: in how many word beginnings a letter follows the two before it
-    spread = arrays(slots.groupBy("tail").agg(F.count("*").cast("int").alias("n")).orderBy("tail"))
+    spread = arrays(endings.orderBy("tail"))
     _, context = np.unique(spread["tail"] >> 8, return_inverse=True)
     shared = spread["n"] / np.bincount(context, spread["n"])[context]
     seen = arrays(slots.where("ordinary > 1 or toxic > 1").select(
@@ -178,7 +211,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Toxicit
     """Train on the labels that are not held out, at most ``fit_rows`` of them.
 
     Three quarters of those labels train the two models, the rest tell how much
-    a ratio means.  Labels that are null or contradict each other are not used.
+    a ratio means.  The counts that both models share cover all ``docs``.  Labels that are null or contradict each other are not used.
     Without both labels, every document gets the same low score.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out()).groupBy("doc_id").agg(
@@ -188,7 +221,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Toxicit
     docs = docs.select("doc_id", "text")
     here = F.col("doc_id") == F.col("_labelled")
     slots = written(count_letters(docs.join(known.where("not _judge"), here)), "toxicity_counts")
-    model = ToxicityModel(*kneser_ney_ratios(slots), np.array([-5.0, 0, 0, 0]))
+    model = ToxicityModel(*kneser_ney_ratios(slots, shared_endings(different_words(docs))), np.array([-5.0, 0, 0, 0]))
 
     def judged(batches):
         for batch in batches:
