@@ -213,10 +213,11 @@ def near_copies(prints: DataFrame, least: float = 0.8, block: int = 2048) -> Dat
     """
     own = prints.where("doc_id is not null").select("doc_id", F.unhex("fingerprint").alias("print"))
     bands = [F.xxhash64(F.lit(at), F.substring("print", at + 1, BAND)) for at in range(0, SAMPLES - BAND + 1, BAND)]
-    keyed = own.select("doc_id", "print", F.explode(F.array(F.xxhash64("print"), *bands)).alias("key"))
+    keyed = own.select("doc_id", F.explode(F.array(F.xxhash64("print"), *bands)).alias("key"))
     shared = written(keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
                      .where("n > 1").select("key", "first"), "edit_bands")
-    members = written(keyed.join(shared, "key"), "edit_members")
+    # fingerprints are long, so they join the few rows that share a band
+    members = written(keyed.join(shared, "key").join(own, "doc_id"), "edit_members")
     near = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"), F.col("print").alias("print_a"))
     firsts = own.join(shared.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     firsts = firsts.select(F.col("doc_id").alias("b"), F.col("print").alias("print_b"))
