@@ -4,9 +4,10 @@ A shared random walk reads the characters of a text: at each step it writes the
 current character and then, as the step's random bit for that character says,
 moves on or stays.  Two texts a few edits apart fall back into step after each
 edit, so their embeddings differ in few places (Hamming distance stands for
-edit distance).  Long texts are walked in blocks; what is added or left out
-shifts all later blocks, each of which takes a while to fall into step.  A
-fingerprint samples the embedding at shared places.
+edit distance).  Long texts are walked in blocks that begin where the characters
+say so, so that what is added or left out changes the blocks around it and no
+others.  A fingerprint samples the embedding: each sample has its own order of
+preference among blocks, and shared places inside them.
 
 Near copies are found by banding: texts whose fingerprints agree on all samples
 of at least one band are candidates, and the whole fingerprints decide.
@@ -15,6 +16,7 @@ of at least one band are candidates, and the whole fingerprints decide.
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +27,17 @@ from pyspark.sql import functions as F
 from meterflow.llm.components import connected_components
 from meterflow.llm.storage import written
 
-BLOCK = 4096     # characters walked on their own, so that long texts are read in parallel
+LEAST = 256     # characters of a block that is not the last, at least
+BLOCK = 1024     # and at most
+CUTS = 256      # beyond the least, a block ends at one of so many places
+ANCHOR = 8       # characters that decide about a place, and by which the next block is known
 STEPS = 2 * BLOCK  # a walk moves on every other step
 SAMPLES = 128    # bytes of a fingerprint
-GROUP = 2048     # blocks in memory at a time
+GROUP = 8192     # blocks in memory at a time
 BAND = 7         # samples of a band: 18 bands find 98 % of the pairs with a likeness of 0.8, all but 1 in 30,000 at 0.9
 
 
+@cache
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     """The shared randomness: moves by step and character, and sampled places by sample.
 
@@ -40,7 +46,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     thus share most places.
     """
     rng = np.random.default_rng(20240607)
-    moves = rng.integers(0, 2, (STEPS, 256)).astype(np.int64)
+    moves = rng.integers(0, 2, (STEPS, 256), np.int8)
     moves[:, 0] = 0  # 0 stands for the end of the block
     places = np.zeros((SAMPLES, 96), np.int64)
     for k in range(1, places.shape[1]):
@@ -67,34 +73,64 @@ def embed(blocks: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndar
     return written_out[:, back]
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit numbers scrambled, so that all their bits look random."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def blocks_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the blocks of a text start, and a number for each by the characters before it."""
+    if len(codes) <= LEAST:
+        return np.zeros(1, np.int64), np.zeros(1, np.uint64)
+    before = np.lib.stride_tricks.sliding_window_view(codes, ANCHOR)
+    known = mixed(np.ascontiguousarray(before).view(np.uint64).ravel())  # known[i] stands for a start at i + ANCHOR
+    places = np.flatnonzero(known % np.uint64(CUTS) == 0) + ANCHOR
+    starts = [0]
+    while len(codes) - starts[-1] > LEAST:
+        next_at = int(np.searchsorted(places, starts[-1] + LEAST))
+        start = min(int(places[next_at]) if next_at < len(places) else len(codes), starts[-1] + BLOCK)
+        if start >= len(codes):
+            break
+        starts.append(start)
+    found = np.array(starts, np.int64)
+    return found, np.concatenate(([np.uint64(0)], known[found[1:] - ANCHOR]))
+
+
 def fingerprint_texts(texts: list[str]) -> np.ndarray:
     """One row of ``SAMPLES`` bytes for each text.  Equal texts have equal rows; empty texts have zeros."""
     moves, places = _tables()
     prints = np.zeros((len(texts), SAMPLES), np.uint8)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    counts = -(-sizes // BLOCK)
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(np.cumsum(counts[start:]), GROUP, side="right")) + start)
-        first = np.concatenate(([0], np.cumsum(counts[start:stop])))
-        blocks = np.zeros((first[-1], BLOCK + 1), np.uint8)
-        lengths = np.full(first[-1], BLOCK, np.int64)
-        for text, row, size in zip(texts[start:stop], first, sizes[start:stop]):
-            if size:
-                codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-                codes = ((codes ^ (codes >> 8)) % 255 + 1).astype(np.uint8)
-                full, rest = divmod(size, BLOCK)
-                blocks[row:row + full, :BLOCK] = codes[:full * BLOCK].reshape(full, BLOCK)
-                if rest:
-                    blocks[row + full, :rest] = codes[full * BLOCK:]
-                    lengths[row + full] = rest
+    order = sorted((n for n, t in enumerate(texts) if t), key=lambda n: len(texts[n]))  # alike lengths are walked together
+    samples = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64))
+    at = 0
+    while at < len(order):
+        rows, cut, names, owner, count = [], [], [], [], 0
+        while at < len(order) and (not rows or count < GROUP):
+            codes = np.frombuffer(texts[order[at]].encode("utf-32-le", "surrogatepass"), "<u4")
+            codes = ((codes ^ (codes >> 8)) % 255 + 1).astype(np.uint8)
+            starts, known = blocks_of(codes)
+            rows.append(codes)
+            cut.append(starts)
+            names.append(known)
+            owner.append(order[at])
+            count += len(starts)
+            at += 1
+        lengths = np.concatenate([np.diff(np.append(s, len(c))) for s, c in zip(cut, rows)])
+        blocks = np.zeros((count, int(lengths.max()) + 1), np.uint8)
+        blocks[np.arange(blocks.shape[1]) < lengths[:, None]] = np.concatenate(rows)
         walked = embed(blocks, lengths, moves)
-        filled = np.flatnonzero(sizes[start:stop])
+        first = np.cumsum([0, *map(len, cut)])[:-1]
+        known = np.concatenate(names)
+        text_of, number = np.repeat(np.arange(len(first)), list(map(len, cut))), np.arange(count)
         for k in range(SAMPLES):
-            place = places[k][np.searchsorted(places[k], 2 * sizes[start:stop][filled], side="left") - 1]
-            seen = walked[place % STEPS, first[filled] + place // STEPS]
-            prints[start + filled, k] = seen + (place * 2654435761 >> 16).astype(np.uint8)
-        start = stop
+            # the longer a block, the likelier a sample prefers it
+            order_of = -np.log(mixed(known ^ samples[k]) / 2.0 ** 64 + 1e-20) / lengths
+            best = np.minimum.reduceat(order_of, first)[text_of] == order_of
+            block = np.minimum.reduceat(np.where(best, number, count), first)
+            place = places[k][np.searchsorted(places[k], 2 * lengths[block]) - 1]
+            prints[owner, k] = walked[place, block] + (place * 2654435761 >> 16).astype(np.uint8)
     return prints
 
 

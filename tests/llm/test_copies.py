@@ -61,6 +61,16 @@ def test_likeness_falls_with_edits(texts):
     assert alike[0] == 1 and alike[1] > 0.75 > alike[2] > alike[3]
 
 
+def test_added_sentence_in_a_long_text():
+    """Wherever it is added, the rest of the text falls into step again."""
+    rng = np.random.default_rng(8)
+    for at in (0, 10, 5_000, 90_000):
+        text = " ".join("".join(rng.choice(list("abcdefghiklmnoprstu"), n)) for n in rng.integers(2, 9, 28_000))
+        longer = text[:at] + "This sentence was not there before. " + text[at:]
+        prints = fingerprint_texts([text, longer])
+        assert likeness(prints[:1], prints[1:])[0] >= 0.8
+
+
 def test_near_copies(spark, texts):
     """Groups match a comparison of everyone with everyone."""
     long_text = texts[-1]
