@@ -55,10 +55,11 @@ def test_edit_fingerprints(docs, texts, no_docs):
 
 def test_likeness_falls_with_edits(texts):
     text = texts[-1]
-    few, many = text.replace("e", "", 5), text.replace("e", "", 400)
-    prints = fingerprint_texts([text, text, few, many, text[::-1]])
-    alike = likeness(prints[:1].repeat(4, 0), prints[1:])
-    assert alike[0] == 1 and alike[1] > 0.75 > alike[2] > alike[3]
+    edited = [text.replace("e", "", n) for n in (5, 400, 1000, 2000)]  # from the start on, 400 reach an eighth of the text
+    prints = fingerprint_texts([text, text, *edited, text[::-1]])
+    alike = likeness(prints[:1].repeat(6, 0), prints[1:]).tolist()
+    assert alike[0] == 1 and alike[1] > 0.75 > alike[3]
+    assert all(a > b for a, b in zip(alike[1:], alike[2:]))
 
 
 def test_added_sentence_in_a_long_text():
