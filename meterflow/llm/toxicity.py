@@ -5,8 +5,12 @@ word letter by letter and predicts the next letter from the word so far.  What
 a class has rarely or never seen falls back, by absolute discounting, on
 continuation counts that both models share, so that rare words speak for neither
 side while inflections of a telling word still do.  Those counts come from the
-different words of all documents, labelled or not.  A
-document is judged by the difference of the two log-likelihoods per word.
+different words of all documents, labelled or not.
+
+Toxic expressions can consist of ordinary words.  So both models also read a word
+after the one before it, where toxic texts repeat that pair of words, and
+fall back on the word alone, and so on its letters.  A document is judged by the
+difference of the two log-likelihoods per word.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ LONGEST = 24         # a longer word is read as several
 FIT_ROWS = 200_000   # labelled documents used at most
 CLASSES = ("ordinary", "toxic")
 TELLING = 5.0        # log-ratio from which a word counts as evidence
+PAIR_TEXTS = 5       # different toxic texts that a pair of words has to be in; fewer can be chance
 ROOT = np.uint64(0x9E3779B97F4A7C15)
 PRIME = np.uint64(0xD6E8FEB86659FD93)
 
@@ -35,13 +40,18 @@ class ToxicityModel:
     """Log-ratio of the classes for each letter after each word beginning, by hashed slot.
 
     ``known`` is NaN for letters that no document has after that beginning;
-    ``unknown`` holds what such a letter says.  ``weights`` turn the ratio per
-    word into a probability.
+    ``unknown`` holds what such a letter says.  ``gains`` are added to the ratio
+    of a word where it completes one of the ``pairs`` (sorted keys), ``others``
+    where it follows the first word of such a pair without completing one.
+    ``weights`` turn the ratio per word into a probability.
     """
 
     known: np.ndarray
     unknown: np.ndarray
     weights: np.ndarray
+    pairs: np.ndarray
+    gains: np.ndarray
+    others: np.ndarray
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -50,7 +60,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def _letters(data: np.ndarray):
-    """Each letter of all words and each word's end: word numbers, slot, slot of the word so far, last letters."""
+    """Each letter of all words and each word's end: word numbers, slot, slot of the word so far, last letters.
+
+    Words come longest first, in this ``order`` of their ``starts``; their hashes are returned in the order of the text.
+    """
     letters = LETTERS[data]
     starts, sizes = word_spans(letters)
     if sizes.size and sizes.max() > LONGEST:
@@ -72,7 +85,31 @@ def _letters(data: np.ndarray):
         so_far[:n] ^= so_far[:n] >> np.uint64(29)
         tail[:n] = (tail[:n] << np.uint32(8) | read) & np.uint32(0xFFFFFF)
         steps.append((n, (so_far[:n] >> shift).astype(np.int32), before, tail[:n].copy()))
-    return starts, order, steps
+    words = np.empty_like(so_far)
+    words[order] = so_far
+    return starts, order, steps, words
+
+
+def _pairs(starts: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the one before it in the same text (0: none) and a key of both."""
+    before = np.concatenate((np.zeros(1, np.uint64), words))[:-1]
+    first = np.searchsorted(starts, offsets[:-1])
+    before[first[first < len(starts)]] = 0
+    keys = (before * PRIME ^ words) * ROOT
+    return before, keys ^ keys >> np.uint64(31)
+
+
+def _places(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``keys`` are among the sorted ``pairs``, and where."""
+    if not len(pairs):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    shift = np.uint64(64 - SLOT_BITS)
+    hint = np.zeros(1 << SLOT_BITS, bool)
+    hint[pairs >> shift] = True
+    likely = np.flatnonzero(hint[keys >> shift])
+    at = np.minimum(np.searchsorted(pairs, keys[likely]), len(pairs) - 1)
+    same = pairs[at] == keys[likely]
+    return likely[same], at[same]
 
 
 def count_letters(docs: DataFrame) -> DataFrame:
@@ -84,7 +121,7 @@ def count_letters(docs: DataFrame) -> DataFrame:
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
             for row, end, data, offsets in pieces(batch.column(0)):
-                starts, order, steps = _letters(data)
+                starts, order, steps, _ = _letters(data)
                 label = labels[row:end][np.searchsorted(offsets, starts, side="right") - 1][order]
                 for n, slots, parents, last in steps:
                     before[slots], tail[slots] = parents, last
@@ -103,6 +140,53 @@ def count_letters(docs: DataFrame) -> DataFrame:
                                      F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
+def count_pairs(docs: DataFrame, pairs: np.ndarray | None = None) -> DataFrame:
+    """In how many texts (``n``) each ``word`` follows the word ``before`` it, by hashes; only for ``pairs``, if given."""
+    def counted(batches):
+        for batch in batches:
+            for _, _, data, offsets in pieces(batch.column(0)):
+                starts, _, _, words = _letters(data)
+                before, keys = _pairs(starts, words, offsets)
+                used = np.flatnonzero(before) if pairs is None else _places(keys, pairs)[0]
+                text = np.searchsorted(offsets, starts[used], side="right").astype(np.uint64)
+                used = used[np.unique((keys[used] ^ text) * PRIME, return_index=True)[1]]  # once a text
+                found, first, n = np.unique(keys[used], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.view(np.int64)) for x in (found, before[used][first], words[used][first], n)], ["pair", "before", "word", "n"])
+
+    return docs.select(ended()).mapInArrow(counted, "pair long, before long, word long, n long").groupBy("pair").agg(
+        F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n"))
+
+
+def pair_gains(toxic: DataFrame, ordinary: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the ``toxic`` pairs add to a word's log-ratio (``pair``, ``gain``), and any other word after ``before`` (``gain``).
+
+    Each class gives a pair its discounted share of all that follows the first
+    word.  What these shares leave goes to the second word alone.  ``slots`` hold
+    the counts of single words at their last letter.
+    """
+    def words(name: str) -> DataFrame:
+        return slots.select(F.col("slot").alias(f"{name}_slot"), *[F.col(c).alias(f"{name}_{c}") for c in CLASSES])
+
+    def slot(word: str) -> Column:
+        return F.shiftrightunsigned(word, 64 - SLOT_BITS).cast("int")
+
+    begin = int(ROOT >> np.uint64(64 - SLOT_BITS))
+    total = slots.where(F.col("before") == begin).agg(*[F.sum(c).alias(f"total_{c}") for c in CLASSES])
+    counted = toxic.withColumnRenamed("n", "toxic").join(ordinary.select("pair", F.col("n").alias("ordinary")), "pair", "left")
+    counted = counted.join(words("own"), slot("word") == F.col("own_slot")).join(words("before"), slot("before") == F.col("before_slot"))
+    shares = written(counted.select("pair", "before", *[F.col(f"own_{c}") for c in CLASSES], *[
+        F.coalesce(F.greatest(F.col(c) - 1, F.lit(0)) / F.nullif(F.col(f"before_{c}"), F.lit(0)), F.lit(0.0)).alias(c) for c in CLASSES]), "toxicity_pairs")
+    left = shares.groupBy("before").agg(*[F.greatest(1 - F.sum(c), F.lit(1e-6)).alias(f"left_{c}") for c in CLASSES])
+
+    def raised(c: str) -> Column:
+        alone = F.nullif(F.col(f"own_{c}"), F.lit(0)) / F.col(f"total_{c}")
+        return F.log(F.col(f"left_{c}") + F.coalesce(F.col(c) / alone, F.lit(0.0)))
+
+    gains = shares.join(left, "before").crossJoin(F.broadcast(total)).select("pair", (raised("toxic") - raised("ordinary")).cast("float").alias("gain"))
+    return gains, left.select(slot("before").alias("slot"), (F.log("left_toxic") - F.log("left_ordinary")).cast("float").alias("gain"))
+
+
 def different_words(docs: DataFrame) -> DataFrame:
     """Each different ``word`` of all texts once, as bytes in lower case."""
     def found(batches):
@@ -176,8 +260,12 @@ def text_ratios(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     """
     result = np.zeros((len(column), 3))
     for row, end, data, offsets in pieces(column):
-        starts, order, steps = _letters(data)
-        ratio = np.zeros(len(starts))
+        starts, order, steps, words = _letters(data)
+        before, keys = _pairs(starts, words, offsets)
+        gain = np.where(before > 0, model.others[before >> np.uint64(64 - SLOT_BITS)], 0)
+        paired, at = _places(keys, model.pairs)
+        gain[paired] = model.gains[at]
+        ratio = gain[order].astype(float)
         for n, slots, parents, _ in steps:
             value = model.known[slots]
             ratio[:n] += np.where(np.isnan(value), model.unknown[parents], value)
@@ -220,8 +308,17 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Toxicit
     known = F.broadcast(known.orderBy(F.xxhash64("_labelled")).limit(fit_rows))  # at most fit_rows short rows
     docs = docs.select("doc_id", "text")
     here = F.col("doc_id") == F.col("_labelled")
-    slots = written(count_letters(docs.join(known.where("not _judge"), here)), "toxicity_counts")
-    model = ToxicityModel(*kneser_ney_ratios(slots, shared_endings(different_words(docs))), np.array([-5.0, 0, 0, 0]))
+    training = docs.join(known.where("not _judge"), here)
+    slots = written(count_letters(training), "toxicity_counts")
+    repeated = written(count_pairs(training.where("toxic = 1").dropDuplicates(["text"])).where(F.col("n") >= PAIR_TEXTS), "toxic_pairs")
+    pairs = np.sort(repeated.select("pair").toArrow().column("pair").to_numpy().view(np.uint64))
+    gains, others = (df.toArrow() for df in pair_gains(repeated, count_pairs(training.where("toxic = 0"), pairs), slots))
+    keys = gains.column("pair").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    after = np.zeros(1 << SLOT_BITS, np.float32)
+    after[others.column("slot").to_numpy()] = others.column("gain").to_numpy()
+    model = ToxicityModel(*kneser_ney_ratios(slots, shared_endings(different_words(docs))), np.array([-5.0, 0, 0, 0]),
+                          keys[order], gains.column("gain").to_numpy()[order], after)
 
     def judged(batches):
         for batch in batches:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.llm import jobs, quality, sharding, toxicity
 from meterflow.llm.decontamination import contaminated, edits_inside
@@ -62,6 +63,22 @@ def test_toxicity_of_held_out_documents(spark, folder, docs):
     assert all(r.predicted == 0 and 0 <= r.score <= 1 for r in toxicity.score(docs, model).collect())
 
 
+def test_toxic_expressions_of_ordinary_words(spark):
+    """Made-up words: toxic texts hold two of twenty word pairs, ordinary texts the same words apart."""
+    rng = np.random.default_rng(4)
+    words = np.array(["".join(rng.choice(list("abcdefghijklmno"), 6)) for _ in range(1000)])
+    rows = []
+    for doc_id in range(900):
+        text, toxic = rng.choice(words, 100), doc_id % 3 == 0
+        for at, pair in zip((10, 60), rng.choice(20, 2, replace=False)):
+            text[[at, at + (1 if toxic else 20)]] = words[2 * pair], words[2 * pair + 1]
+        rows.append((doc_id, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(docs, docs.select("doc_id", F.col("label").alias("toxic")))
+    found = toxicity.score(docs, model).where("held_out").collect()
+    assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in found]) >= 0.95
+
+
 def test_quality_without_labels(spark, folder, docs, no_docs):
     rows = jobs.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
     assert np.mean([r.keep for r in rows if r.quality == 1]) >= 0.98
