@@ -41,8 +41,9 @@ class ToxicityModel:
 
     ``known`` is NaN for letters that no document has after that beginning;
     ``unknown`` holds what such a letter says.  ``gains`` are added to the ratio
-    of a word where it completes one of the ``pairs`` (sorted keys), ``others``
-    where it follows the first word of such a pair without completing one.
+    of a word where it completes one of the ``pairs`` (sorted keys),
+    ``other_gains`` where it follows the first word of such a pair (by its slot,
+    ``firsts``) without completing one.
     ``weights`` turn the ratio per word into a probability.
     """
 
@@ -51,7 +52,8 @@ class ToxicityModel:
     weights: np.ndarray
     pairs: np.ndarray
     gains: np.ndarray
-    others: np.ndarray
+    firsts: np.ndarray
+    other_gains: np.ndarray
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -172,7 +174,7 @@ def pair_gains(toxic: DataFrame, ordinary: DataFrame, slots: DataFrame) -> tuple
         return F.shiftrightunsigned(word, 64 - SLOT_BITS).cast("int")
 
     begin = int(ROOT >> np.uint64(64 - SLOT_BITS))
-    total = slots.where(F.col("before") == begin).agg(*[F.sum(c).alias(f"total_{c}") for c in CLASSES])
+    total = slots.where(F.col("before") == begin).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in CLASSES]).first()
     counted = toxic.withColumnRenamed("n", "toxic").join(ordinary.select("pair", F.col("n").alias("ordinary")), "pair", "left")
     counted = counted.join(words("own"), slot("word") == F.col("own_slot")).join(words("before"), slot("before") == F.col("before_slot"))
     shares = written(counted.select("pair", "before", *[F.col(f"own_{c}") for c in CLASSES], *[
@@ -180,10 +182,10 @@ def pair_gains(toxic: DataFrame, ordinary: DataFrame, slots: DataFrame) -> tuple
     left = shares.groupBy("before").agg(*[F.greatest(1 - F.sum(c), F.lit(1e-6)).alias(f"left_{c}") for c in CLASSES])
 
     def raised(c: str) -> Column:
-        alone = F.nullif(F.col(f"own_{c}"), F.lit(0)) / F.col(f"total_{c}")
+        alone = F.nullif(F.col(f"own_{c}"), F.lit(0)) / F.nullif(F.lit(total[c]), F.lit(0.0))
         return F.log(F.col(f"left_{c}") + F.coalesce(F.col(c) / alone, F.lit(0.0)))
 
-    gains = shares.join(left, "before").crossJoin(F.broadcast(total)).select("pair", (raised("toxic") - raised("ordinary")).cast("float").alias("gain"))
+    gains = shares.join(left, "before").select("pair", (raised("toxic") - raised("ordinary")).cast("float").alias("gain"))
     return gains, left.select(slot("before").alias("slot"), (F.log("left_toxic") - F.log("left_ordinary")).cast("float").alias("gain"))
 
 
@@ -259,10 +261,12 @@ def text_ratios(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     ratios of rare words would otherwise add up in long texts.
     """
     result = np.zeros((len(column), 3))
+    others = np.zeros(1 << SLOT_BITS, np.float32)
+    others[model.firsts] = model.other_gains
     for row, end, data, offsets in pieces(column):
         starts, order, steps, words = _letters(data)
         before, keys = _pairs(starts, words, offsets)
-        gain = np.where(before > 0, model.others[before >> np.uint64(64 - SLOT_BITS)], 0)
+        gain = np.where(before > 0, others[before >> np.uint64(64 - SLOT_BITS)], 0)
         paired, at = _places(keys, model.pairs)
         gain[paired] = model.gains[at]
         ratio = gain[order].astype(float)
@@ -315,10 +319,9 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Toxicit
     gains, others = (df.toArrow() for df in pair_gains(repeated, count_pairs(training.where("toxic = 0"), pairs), slots))
     keys = gains.column("pair").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    after = np.zeros(1 << SLOT_BITS, np.float32)
-    after[others.column("slot").to_numpy()] = others.column("gain").to_numpy()
     model = ToxicityModel(*kneser_ney_ratios(slots, shared_endings(different_words(docs))), np.array([-5.0, 0, 0, 0]),
-                          keys[order], gains.column("gain").to_numpy()[order], after)
+                          keys[order], gains.column("gain").to_numpy()[order],
+                          others.column("slot").to_numpy(), others.column("gain").to_numpy())
 
     def judged(batches):
         for batch in batches:
