@@ -26,6 +26,7 @@ from meterflow.llm.storage import written
 from meterflow.llm.words import LETTERS, ended, pieces, word_spans
 
 SLOT_BITS = 22       # memory of a model: two tables of 2^22 numbers
+PIECE = 1 << 20      # bytes of text looked at together; what a task needs beside the model is about a hundred times that
 LONGEST = 24         # a longer word is read as several
 FIT_ROWS = 200_000   # labelled documents used at most
 CLASSES = ("ordinary", "toxic")
@@ -122,7 +123,7 @@ def count_letters(docs: DataFrame) -> DataFrame:
         before, tail = np.full(size, -1, np.int32), np.zeros(size, np.uint32)
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
-            for row, end, data, offsets in pieces(batch.column(0)):
+            for row, end, data, offsets in pieces(batch.column(0), PIECE):
                 starts, order, steps, _ = _letters(data)
                 label = labels[row:end][np.searchsorted(offsets, starts, side="right") - 1][order]
                 for n, slots, parents, last in steps:
@@ -146,7 +147,7 @@ def count_pairs(docs: DataFrame, pairs: np.ndarray | None = None) -> DataFrame:
     """In how many texts (``n``) each ``word`` follows the word ``before`` it, by hashes; only for ``pairs``, if given."""
     def counted(batches):
         for batch in batches:
-            for _, _, data, offsets in pieces(batch.column(0)):
+            for _, _, data, offsets in pieces(batch.column(0), PIECE):
                 starts, _, _, words = _letters(data)
                 before, keys = _pairs(starts, words, offsets)
                 used = np.flatnonzero(before) if pairs is None else _places(keys, pairs)[0]
@@ -193,7 +194,7 @@ def different_words(docs: DataFrame) -> DataFrame:
     """Each different ``word`` of all texts once, as bytes in lower case."""
     def found(batches):
         for batch in batches:
-            for _, _, data, _ in pieces(batch.column(0)):
+            for _, _, data, _ in pieces(batch.column(0), PIECE):
                 letters = LETTERS[data]
                 starts, sizes = word_spans(letters)
                 if not len(starts):
@@ -263,7 +264,7 @@ def text_ratios(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     result = np.zeros((len(column), 3))
     others = np.zeros(1 << SLOT_BITS, np.float32)
     others[model.firsts] = model.other_gains
-    for row, end, data, offsets in pieces(column):
+    for row, end, data, offsets in pieces(column, PIECE):
         starts, order, steps, words = _letters(data)
         before, keys = _pairs(starts, words, offsets)
         gain = np.where(before > 0, others[before >> np.uint64(64 - SLOT_BITS)], 0)
