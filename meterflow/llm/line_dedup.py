@@ -1,7 +1,8 @@
 """Line deduplication: a line that repeats an earlier one, up to one changed word, is dropped.
 
 Deletion neighbourhood: every line emits a hash of itself and of what is left
-without each of its words.  Lines one word apart have such a hash in common.
+without each of its words.  Lines one word apart have such a hash in common;
+the words of each pair found so are then compared.
 Only built-in functions are used.
 """
 
@@ -34,6 +35,15 @@ def _halves(text: Column, size: Column) -> Column:
         for n in (((size - 1) / 2).cast("int"), (size / 2).cast("int"))])))
 
 
+def _one_word_apart(a: Column, b: Column) -> Column:
+    """Whether two lists of words, not equal, differ by one replaced or added word: after their first difference they agree."""
+    equal = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    at = F.greatest(F.array_position(equal, F.lit(False)), F.lit(1)).cast("int")
+    longest = F.greatest(F.size(a), F.size(b))
+    rest = [F.slice(words, at + F.when(F.size(words) == longest, 1).otherwise(0), longest) for words in (a, b)]
+    return (F.abs(F.size(a) - F.size(b)) <= 1) & (rest[0] == rest[1])
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 0) and ``text`` of every line with a visible character."""
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -65,8 +75,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = halves.join(shared, ["first", "kept", "half"]).groupBy("place.doc_id").agg(
         F.collect_set(F.struct("place.line", "first", "kept")).alias("wanted"))
     texts = docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
-    compared = texts.join(near, "doc_id").select("doc_id", "lines", F.inline("wanted")).select(
-        F.struct("doc_id", "line").alias("place"), F.split(_spaced(F.get("lines", F.col("line"))), " ").alias("words"), "first", "kept")
+    compared = written(texts.join(near, "doc_id").select("doc_id", "lines", F.inline("wanted")).select(
+        F.struct("doc_id", "line").alias("place"), _spaced(F.get("lines", F.col("line"))).alias("text"), "first", "kept"), "compared_lines")
 
     # the variants: the whole line, and the line without each word outside the shared half
     size = F.size("words")
@@ -74,7 +84,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     variants = F.transform(gaps, lambda i: F.struct(i.alias("gap"), F.xxhash64(
         F.concat(F.slice("words", 1, i - 1), F.slice("words", i + 1, size))).alias("variant")))
     whole = F.array(F.struct(F.lit(0).alias("gap"), F.xxhash64("words").alias("variant")))
-    emitted = written(compared.select("place", size.alias("size"), F.inline(F.concat(whole, variants))).distinct(), "line_variants")
+    emitted = written(compared.withColumn("words", F.split("text", " ")).select("place", size.alias("size"), F.inline(F.concat(whole, variants))).distinct(), "line_variants")
 
     # same size and gap: one word replaced; a whole line that equals a longer one without a word: one word added
     replaced = emitted.groupBy("variant", "size", "gap").agg(F.min("place").alias("near"))
@@ -84,7 +94,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     neighbours = emitted.join(replaced, ["variant", "size", "gap"]).select("place", "near").union(
         added.join(met.select("variant", "size", (~F.col("is_whole")).alias("is_whole"), "near"),
                    ["variant", "size", "is_whole"]).select("place", "near"))
-    earliest = neighbours.where("near < place").groupBy("place").agg(F.min("near").alias("near"))
+
+    # equal hashes only propose a pair; its words decide
+    words = compared.select("place", "text").distinct()  # several texts where a doc_id occurs twice
+    pairs = neighbours.where("near < place").join(words, "place").join(
+        words.select(F.col("place").alias("near"), F.col("text").alias("near_text")), "near")
+    agreed = pairs.where(_one_word_apart(F.split("text", " "), F.split("near_text", " ")))
+    earliest = agreed.groupBy("place").agg(F.min("near").alias("near"))
 
     kept = first.join(earliest, "place", "left").select("a", "b", "place", F.coalesce("near", "place").alias("first"))
     dropped = keyed.select("a", "b", F.col("place").alias("own")).join(kept, ["a", "b"]).where("own <> first")

@@ -3,10 +3,11 @@
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.edit_fingerprints import compare_with_edits, fingerprint_texts, likeness, near_copies
-from meterflow.llm.line_dedup import repeated_lines, without_lines
+from meterflow.llm.line_dedup import _one_word_apart, repeated_lines, without_lines
 from meterflow.llm.simhash import crowded_links, fingerprint_text, near_duplicates, plan_search
 
 
@@ -106,3 +107,14 @@ def test_white_space_does_not_hide_repeated_lines(spark):
     rows = [(1, "one two three four five six"), (2, "    one two  three four five six\r"), (3, "one\ttwo\tthree\tfour\tfive\tnine"), (4, "a b"), (5, "  a b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: (r.first_doc_id, r.edits) for r in repeated_lines(docs).collect()} == {2: (1, 0), 3: (1, 1)}
+
+
+def test_words_of_paired_lines_are_compared(spark):
+    line = ["a", "b", "c", "d", "e"]
+    others = [(["a", "b", "x", "d", "e"], True), (["x", "b", "c", "d", "e"], True), (["a", "b", "c", "d", "x"], True),
+              (["a", "b", "c", "d"], True), (["b", "c", "d", "e"], True), (["a", "b", "x", "c", "d", "e"], True),
+              (["a", "b", "c", "d", "e", "e"], True), (["x", "b", "c", "d", "x"], False), (["b", "a", "c", "d", "e"], False),
+              (["a", "b", "c"], False), (["b", "c", "d", "x"], False), (["x", "a", "b", "c", "d", "x"], False)]
+    rows = spark.createDataFrame([(line, o, near) for o, near in others], "a array<string>, b array<string>, near boolean")
+    got = rows.select("b", "near", _one_word_apart(F.col("a"), F.col("b")).alias("there"), _one_word_apart(F.col("b"), F.col("a")).alias("back"))
+    assert [r for r in got.collect() if (r.there, r.back) != (r.near, r.near)] == []
