@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.audits import compared_subscriptions
-from meterflow.operators.chunks import DEFAULT_CHUNK_ROWS, export_chunks
-from meterflow.operators.routing import MESSAGE_KEY, request_subscriptions, route_requests, validate_requests
+from meterflow.operators.chunks import DEFAULT_CHUNK_ROWS, export_requests
+from meterflow.operators.routing import MESSAGE_KEY, request_subscriptions, validate_requests
 from meterflow.plans.outbox import deliver_outbox, write_outbox
 from meterflow.plans.snapshot import Snapshot
 from meterflow.schema import STORED_COLUMNS, SUBSCRIPTION
@@ -55,7 +55,7 @@ def renew_extracts(messages: DataFrame, old: Snapshot | None, new: Snapshot, wor
     """
     changed = written_once(changed_extracts(messages, old, new), "changed-extracts")
     due = messages.join(changed.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_semi")
-    routed = route_requests(due, new.fact, new.enrollments, new.accounts)
-    write_outbox(export_chunks(routed, size, work_dir=f"{work_dir}/rows"), f"{work_dir}/outbox", batches=1)
+    chunks = export_requests(due, new.fact, new.enrollments, new.accounts, size)
+    write_outbox(chunks, f"{work_dir}/outbox", batches=1)
     deliver_outbox(messages.sparkSession, f"{work_dir}/outbox", destination, [0])
     return changed

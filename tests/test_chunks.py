@@ -1,12 +1,15 @@
 """Chunking: exact sizes, every row once, independent of sharding."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.operators.chunks import chunk_plan, export_chunks
+from meterflow.operators.chunks import chunk_plan, export_chunks, export_requests
+from meterflow.operators.resolvers import account_resolver, enrollment_resolver
 from meterflow.schema import SERVED_COLUMNS, TYPED_USAGE_SCHEMA
+from meterflow.session import checkpoint_dir
 
 SIZES = {0: [], 1: [1], 5000: [5000], 5001: [5000, 1], 12001: [5000, 5000, 2001]}
 
@@ -49,3 +52,28 @@ def test_export_every_row_once(spark, size, shard_rows):
         got = sorted((i["SubscriptionId"], i["BillableItemId"]) for p in parts for i in p[2])
         want = sorted((r.SubscriptionId, r.BillableItemId) for r in routed.where(F.col("msg_no") == msg_no).collect())
         assert got == want
+
+
+def _stored_bytes(spark) -> int:
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+
+
+def test_rows_are_not_stored_before_packing(spark):
+    routed = _routed(spark, 12001, 3)
+    before = _stored_bytes(spark)
+    assert export_chunks(routed, size=1000).agg(F.sum("row_count")).first()[0] == 12001
+    assert _stored_bytes(spark) - before < 12001
+
+
+def test_requests_for_the_same_rows_each_get_them(spark):
+    fact = _routed(spark, 300, 3).drop("poll_id", "msg_no", "RequestId")
+    # Made-up requests: two for the same subscription, one for another, one invalid.
+    asked = [(1, 1, "a", "3"), (2, 1, "b", " +3"), (2, 2, None, "4"), (2, 3, "d", "x")]
+    messages = spark.createDataFrame(asked, "poll_id long, msg_no int, RequestId string, Id string").withColumn(
+        "RequestIdentityType", F.lit("SubscriptionId"))
+    chunks = export_requests(messages, fact, enrollment_resolver(fact), account_resolver(fact), 30).collect()
+    got = {(c.poll_id, c.msg_no, c.RequestId, c.chunk_no): json.loads(c.payload) for c in chunks}
+    assert sorted((*k[:2], k[3], len(v)) for k, v in got.items()) == [
+        (1, 1, 0, 30), (1, 1, 1, 13), (2, 1, 0, 30), (2, 1, 1, 13), (2, 2, 0, 30), (2, 2, 1, 13)]
+    assert all({i["SubscriptionId"] for i in v} == {4 if k[2] is None else 3} for k, v in got.items())
