@@ -1,5 +1,6 @@
 """Chunking: exact sizes, every row once, independent of sharding."""
 
+import gzip
 import json
 import os
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators.chunks import chunk_plan, export_chunks, export_requests
+from meterflow.operators.delivery import FolderSender
 from meterflow.operators.resolvers import account_resolver, enrollment_resolver
 from meterflow.schema import SERVED_COLUMNS, TYPED_USAGE_SCHEMA
 from meterflow.session import checkpoint_dir
@@ -77,3 +79,10 @@ def test_requests_for_the_same_rows_each_get_them(spark):
     assert sorted((*k[:2], k[3], len(v)) for k, v in got.items()) == [
         (1, 1, 0, 30), (1, 1, 1, 13), (2, 1, 0, 30), (2, 1, 1, 13), (2, 2, 0, 30), (2, 2, 1, 13)]
     assert all({i["SubscriptionId"] for i in v} == {4 if k[2] is None else 3} for k, v in got.items())
+
+
+def test_compressed_files_hold_the_payload(scratch_dir):
+    payload = '[{"Tags":"ä"}]'  # made up for the test
+    FolderSender(scratch_dir, compress=True)(5, 1, 2, 0, payload)
+    with gzip.open(os.path.join(scratch_dir, "5-1-2-0.json.gz"), "rt", encoding="utf-8") as fh:
+        assert fh.read() == payload
