@@ -37,6 +37,15 @@ def test_owner_lookups(fact):
     assert _names(usage_by_subscription(fact, 102)) == ["e"]
 
 
+def test_rows_of_one_subscription_stay_spread(spark, fact):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = usage_by_owner(fact, account_resolver(fact), "AccountId", 10, strict_owner=True)._jdf.queryExecution()
+        assert "BroadcastHashJoin" in plan.executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_batch_routing_equals_single_lookups(spark, fact):
     msgs = spark.createDataFrame(
         [(1, 1, "q1", "EnrollmentId", "1"), (1, 2, "q2", "AccountId", "10"), (1, 3, "q3", "SubscriptionId", "102"),
