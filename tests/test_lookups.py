@@ -7,6 +7,7 @@ from meterflow.operators.lookup import usage_by_owner, usage_by_subscription
 from meterflow.operators.resolvers import account_resolver, enrollment_resolver
 from meterflow.operators.routing import request_row_counts, route_requests
 from meterflow.schema import TYPED_USAGE_SCHEMA
+from meterflow.sources.tables import spread
 
 # (row, EnrollmentId, AccountId, SubscriptionId)
 ROWS = [("a", 1, 10, 100), ("b", 1, 10, 100), ("c", 2, 20, 100), ("d", 1, 11, 101),
@@ -46,6 +47,11 @@ def test_rows_of_one_subscription_stay_spread(spark, fact):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_spreading_follows_the_number_of_splits(spark):
+    assert spread(spark.range(0, 100, 1, 3), 4).rdd.getNumPartitions() == 24
+    assert spread(spark.range(0, 100, 1, 4), 4).rdd.getNumPartitions() == 4
+
+
 def test_batch_routing_equals_single_lookups(spark, fact):
     msgs = spark.createDataFrame(
         [(1, 1, "q1", "EnrollmentId", "1"), (1, 2, "q2", "AccountId", "10"), (1, 3, "q3", "SubscriptionId", "102"),
