@@ -11,6 +11,7 @@ never displaces a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.normalize import normalize_usage
 from meterflow.plans.snapshot import Snapshot, SnapshotStore, build_and_publish
+from meterflow.schema import TYPED_USAGE_SCHEMA
+from meterflow.session import by_run, side_by_side
 from meterflow.sources.landing import data_files
 from meterflow.sources.usage_text import accepted_records, classify_usage_lines, read_usage_text_files, rejected_lines
 
@@ -43,9 +46,34 @@ def refresh_report(snapshots: list[Snapshot]) -> DataFrame:
                  F.count(F.when(F.col("t") == "acc", 1)).alias("account_pairs")))
 
 
+def refresh_runs(store: SnapshotStore, load_fact: Callable[[str], DataFrame], run_ids: list[str]) -> list[Snapshot]:
+    """Refresh each run in ascending order; each publishes when complete.
+
+    ``load_fact`` gives the typed fact of a run.  Several runs are written at
+    once, but a run is published only after all runs before it, so a failed run
+    leaves the one before it live.
+    """
+    def write(run_id: str) -> tuple[str, int]:
+        version = store.next_version(run_id)
+        store.write(load_fact(run_id), run_id, version)
+        return run_id, version
+
+    done = []
+    for run_id, version in side_by_side(write, sorted(run_ids)):
+        store.publish(run_id, version)
+        done.append(store.snapshot(run_id, version))
+    return done
+
+
+def facts_by_run(raw: DataFrame) -> Callable[[str], DataFrame]:
+    """The typed fact of each run in ``raw``, typed once and stored by run."""
+    typed = by_run(normalize_usage(raw, keep=["run_id"]))
+    return lambda run_id: typed.where(F.col("run_id") == run_id).select(*TYPED_USAGE_SCHEMA.names)
+
+
 def refresh_runs_in_order(store: SnapshotStore, raw: DataFrame, run_ids: list[str]) -> list[Snapshot]:
-    """Refresh each run in ascending order; each publishes when complete."""
-    return [refresh_run(store, raw.where(F.col("run_id") == r), r) for r in sorted(run_ids)]
+    """Refresh runs from a table that holds the raw records of all of them."""
+    return refresh_runs(store, facts_by_run(raw.where(F.col("run_id").isin(run_ids))), run_ids)
 
 
 def run_files(listing: DataFrame, run_id: str) -> list[str]:

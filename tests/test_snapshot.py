@@ -10,6 +10,7 @@ from meterflow.operators.normalize import normalize_usage
 from meterflow.operators.routing import route_requests
 from meterflow.plans import layout as L
 from meterflow.plans.publication import live_snapshot, publication_replay
+from meterflow.plans.refresh import refresh_runs
 from meterflow.plans.snapshot import PublishedVersionError, SnapshotStore, build_and_publish
 from meterflow.session import configure
 from meterflow.sources.tables import read_table
@@ -39,6 +40,15 @@ def test_unpublished_version_is_invisible(spark, raw, scratch_dir):
     assert pinned.fact.count() == raw.where(F.col("run_id") == last).count()
 
 
+def test_failed_run_leaves_the_one_before_live(spark, raw, scratch_dir):
+    store, fact = SnapshotStore(spark, scratch_dir, resolver_buckets=2), normalize_usage(raw)
+    facts = {"a": fact.limit(5), "b": fact.limit(6), "d": fact.limit(7)}  # run c fails
+    with pytest.raises(KeyError):
+        refresh_runs(store, facts.__getitem__, ["d", "c", "b", "a"])
+    assert store.live() == ("b", 1) and store.pin().fact.count() == 6
+    assert len(os.listdir(f"{store.version_path('b', 1)}/fact")) < 5  # few rows take few folders
+
+
 def test_rewrite_replaces_and_leftovers_are_overwritten(spark, raw, scratch_dir):
     path = os.path.join(scratch_dir, "cover")
     os.makedirs(path)
