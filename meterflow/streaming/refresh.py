@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.plans.refresh import refresh_report, refresh_run
+from meterflow.operators.normalize import normalize_usage
+from meterflow.plans.refresh import refresh_report, refresh_runs
 from meterflow.plans.snapshot import SnapshotStore
 from meterflow.session import checkpoint_dir
 
@@ -41,9 +42,7 @@ def start_refresh_stream(spark: SparkSession, ready_landing: str, store: Snapsho
         announced = [r[0] for r in batch.select("run_id").where(F.col("run_id").isNotNull())
                      .distinct().orderBy("run_id").collect()]
         done = {r[0] for r in published_runs(store).where(F.col("run_id").isin(announced)).collect()} if announced else set()
-        for run_id in announced:
-            if run_id not in done:
-                refresh_run(store, load_run(run_id), run_id)
+        refresh_runs(store, lambda run_id: normalize_usage(load_run(run_id)), [r for r in announced if r not in done])
 
     stream = (spark.readStream.schema(READY_SCHEMA).format("parquet")
               .option("maxFilesPerTrigger", max_files_per_trigger).load(ready_landing))
