@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.normalize import normalize_usage
-from meterflow.plans.snapshot import Snapshot, SnapshotStore, build_and_publish
+from meterflow.plans.snapshot import TABLES, Snapshot, SnapshotStore, build_and_publish
 from meterflow.schema import TYPED_USAGE_SCHEMA
-from meterflow.session import by_run, side_by_side
+from meterflow.session import by_run, side_by_side, written_once
 from meterflow.sources.landing import data_files
 from meterflow.sources.usage_text import accepted_records, classify_usage_lines, read_usage_text_files, rejected_lines
 
@@ -34,16 +34,9 @@ def refresh_run(store: SnapshotStore, raw_run: DataFrame, run_id: str, version:
 
 def refresh_report(snapshots: list[Snapshot]) -> DataFrame:
     """Rows and resolver pairs of each refreshed version, read from storage in one job."""
-    parts = []
-    for s in snapshots:
-        counts = [s.fact.select(F.lit("fact").alias("t")), s.enrollments.select(F.lit("enr").alias("t")),
-                  s.accounts.select(F.lit("acc").alias("t"))]
-        parts.append(reduce(DataFrame.unionAll, counts).withColumn("run_id", F.lit(s.run_id)))
-    tagged = reduce(DataFrame.unionAll, parts)
-    return (tagged.groupBy("run_id")
-            .agg(F.count(F.when(F.col("t") == "fact", 1)).alias("fact_rows"),
-                 F.count(F.when(F.col("t") == "enr", 1)).alias("enrollment_pairs"),
-                 F.count(F.when(F.col("t") == "acc", 1)).alias("account_pairs")))
+    store, versions = snapshots[0].store, [(s.run_id, s.version) for s in snapshots]
+    tagged = reduce(DataFrame.unionAll, [store.stored_rows(t, versions).select("run_id", F.lit(t).alias("t")) for t in TABLES])
+    return tagged.groupBy("run_id").agg(*[F.count(F.when(F.col("t") == t, 1)).alias(name) for t, name in zip(TABLES, REPORT_COLUMNS[1:])])
 
 
 def refresh_runs(store: SnapshotStore, load_fact: Callable[[str], DataFrame], run_ids: list[str]) -> list[Snapshot]:
@@ -72,8 +65,19 @@ def facts_by_run(raw: DataFrame) -> Callable[[str], DataFrame]:
 
 
 def refresh_runs_in_order(store: SnapshotStore, raw: DataFrame, run_ids: list[str]) -> list[Snapshot]:
-    """Refresh runs from a table that holds the raw records of all of them."""
-    return refresh_runs(store, facts_by_run(raw.where(F.col("run_id").isin(run_ids))), run_ids)
+    """Refresh runs from a table that holds the raw records of all of them.
+
+    The runs are written together and then published one after another.
+    """
+    if not run_ids:
+        return []
+    latest = store.latest_versions()
+    versions = {run_id: latest.get(run_id, 0) + 1 for run_id in sorted(run_ids)}
+    typed = normalize_usage(raw.where(F.col("run_id").isin(run_ids)), keep=["run_id"])
+    store.write_runs(written_once(typed, "typed-usage"), versions)
+    for run_id, version in versions.items():
+        store.publish(run_id, version)
+    return [store.snapshot(run_id, version) for run_id, version in versions.items()]
 
 
 def run_files(listing: DataFrame, run_id: str) -> list[str]:

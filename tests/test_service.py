@@ -35,6 +35,24 @@ def test_erased_subscription_leaves_no_file(spark, fact, scratch_dir):
     assert store.erase_subscription(gone[0]) == {"2020010100": 0, "2020010200": 0}
 
 
+def test_erasure_takes_no_more_jobs_for_more_runs(spark, fact, scratch_dir):
+    gone = fact.where("SubscriptionId is not null").first()["SubscriptionId"]
+    rows = fact.where(F.col("SubscriptionId") == gone).count()
+    jobs = {}
+    for count in (2, 6):
+        store = SnapshotStore(spark, f"{scratch_dir}/{count}", parts=2, resolver_buckets=2)
+        runs = [f"202001010{n}" for n in range(count)]
+        many = fact.select("*", F.explode(F.array(*[F.lit(r) for r in runs])).alias("run_id"))
+        store.write_runs(many, dict.fromkeys(runs, 1))
+        store.publish_runs(dict.fromkeys(runs, 1))
+        spark.sparkContext.setJobGroup(f"erase-{count}", "erasure")
+        assert store.erase_subscription(gone) == dict.fromkeys(runs, rows)
+        jobs[count] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"erase-{count}"))
+        assert store.pin().fact.count() == fact.count() - rows
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[6] <= jobs[2] + 2
+
+
 def test_erasure_is_refused_where_files_cannot_be_removed(spark, fact, scratch_dir):
     build_and_publish(SnapshotStore(spark, scratch_dir, parts=2, resolver_buckets=2), fact, "2020010100")
     held = fact.where("SubscriptionId is not null").first()["SubscriptionId"]
