@@ -1,5 +1,6 @@
 """Serving batches: replays, versions published between batches, failing sends."""
 
+import json
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.delivery import FolderSender, deliver_chunks
 from meterflow.operators.normalize import normalize_usage
 from meterflow.operators.receipts import request_status
+from meterflow.plans import serve
 from meterflow.plans.serve import read_served, serve_batch
 from meterflow.plans.snapshot import SnapshotStore, build_and_publish
 from meterflow.sources.requests import decode_requests
@@ -127,3 +129,21 @@ def test_requests_limited_to_their_interval(spark, store, scratch_dir):
     got = {r.RequestId: r for r in serve_batch(spark, poll, 0, store, out, use_interval=True).collect()}
     assert got["all"].status == got["none"].status == "SUCCESS" and got["all"].row_count > 0 == got["none"].row_count
     assert (got["bad"].status, got["bad"].reason, got["bad"].row_count) == ("FAILURE", "invalid_interval", 0)
+
+
+def test_equal_requests_share_stored_payloads(spark, store, scratch_dir, monkeypatch):
+    # Made-up requests: three for one subscription, two for one enrollment.
+    asked = [("SubscriptionId", "2000000000")] * 3 + [("EnrollmentId", "69999999")] * 2
+    body = json.dumps([{"RequestId": f"r{n}", "RequestIdentityType": kind, "Id": of} for n, (kind, of) in enumerate(asked)])
+    poll = spark.createDataFrame([(1, body)], "poll_id long, body string").selectExpr(
+        "poll_id", "timestamp'2020-01-20 00:00:00' AS received_at", "body")
+    found = {}
+    for batch_id, most in enumerate((1000, 1)):  # in one part, then in several
+        monkeypatch.setattr(serve, "REQUESTS_PER_PART", most)
+        out = os.path.join(scratch_dir, f"out{batch_id}")
+        counts = {r.RequestId: r.row_count for r in serve_batch(spark, poll, batch_id, store, out, size=7).collect()}
+        payloads, chunks = read_served(spark, out, "payloads"), read_served(spark, out, "chunks").collect()
+        assert payloads.agg(F.sum("row_count")).first()[0] == counts["r0"] + counts["r3"]
+        found[batch_id] = sorted((c.RequestId, c.chunk_no, c.row_count, c.payload) for c in chunks)
+        assert {k: sum(c[2] for c in found[batch_id] if c[0] == k) for k in counts} == counts and counts["r0"] == counts["r2"] > 0
+    assert found[0] == found[1]
