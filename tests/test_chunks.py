@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.chunks import chunk_plan, export_chunks, export_requests
 from meterflow.operators.delivery import FolderSender
 from meterflow.operators.resolvers import account_resolver, enrollment_resolver
+from meterflow.operators.routing import route_requests
 from meterflow.schema import SERVED_COLUMNS, TYPED_USAGE_SCHEMA
 from meterflow.session import checkpoint_dir
 
@@ -86,3 +87,14 @@ def test_compressed_files_hold_the_payload(scratch_dir):
     FolderSender(scratch_dir, compress=True)(5, 1, 2, 0, payload)
     with gzip.open(os.path.join(scratch_dir, "5-1-2-0.json.gz"), "rt", encoding="utf-8") as fh:
         assert fh.read() == payload
+
+
+def test_rows_of_a_large_subscription_are_joined_in_several_tasks(spark):
+    fact = _routed(spark, 7000, 1).drop("poll_id", "msg_no", "RequestId").withColumn(
+        "SubscriptionId", F.when(F.col("SubscriptionId") > 0, F.lit(1)).cast("bigint"))
+    # Made-up requests: two for the subscription that has most rows.
+    messages = spark.createDataFrame([(1, 1, "a", "1"), (1, 2, "b", "1")], "poll_id long, msg_no int, RequestId string, Id string").withColumn(
+        "RequestIdentityType", F.lit("SubscriptionId"))
+    routed = route_requests(messages, fact, enrollment_resolver(fact), account_resolver(fact), few_pairs=0, rows_per_task=200)
+    by_task = routed.groupBy(F.spark_partition_id(), "msg_no").count().collect()
+    assert sum(r["count"] for r in by_task) == 12_000 and max(r["count"] for r in by_task) < 2_000
