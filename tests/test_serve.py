@@ -147,3 +147,11 @@ def test_equal_requests_share_stored_payloads(spark, store, scratch_dir, monkeyp
         found[batch_id] = sorted((c.RequestId, c.chunk_no, c.row_count, c.payload) for c in chunks)
         assert {k: sum(c[2] for c in found[batch_id] if c[0] == k) for k in counts} == counts and counts["r0"] == counts["r2"] > 0
     assert found[0] == found[1]
+
+
+def test_largest_extract_is_known(store):
+    snap = store.pin()
+    rows = [r for r in snap.fact.select("SubscriptionId", "EnrollmentId", "AccountId").collect() if r.SubscriptionId is not None]
+    of_owner = [sum(r.SubscriptionId in {o.SubscriptionId for o in rows if o[key] == owner} for r in rows)
+                for key in range(3) for owner in {r[key] for r in rows} - {None}]
+    assert snap.most_rows == max(of_owner) > 0
